@@ -264,3 +264,69 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return app_events.tag_cooccurrence(*_tables(spark, tables_dir, "app_events"))
+
+
+# --- JSON event feed ----------------------------------------------------------
+
+def ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.plans import feed
+
+    return feed.ingest_event_feed(*_tables(spark, tables_dir, "event_feed_lines"))
+
+
+def quarantine_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.plans import feed
+
+    return feed.quarantine_event_feed(*_tables(spark, tables_dir, "event_feed_lines"))
+
+
+def event_feed_tag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.plans import feed
+
+    return feed.event_feed_tag_metrics(*_tables(spark, tables_dir, "event_feed_lines"))
+
+
+# --- models, graphs and quality -----------------------------------------------
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.customer_segments(*_tables(spark, tables_dir, "retail_orders"))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.product_recommendations(*_tables(spark, tables_dir, "retail_orders", "product_catalog"))
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks.page_rank(*_tables(spark, tables_dir, "user_events"))
+
+
+def time_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.plans import quality
+
+    return quality.time_parse_quality(*_tables(spark, tables_dir, "user_events", "profile_updates", "app_events"))
+
+
+# --- jobs that maintain tables ------------------------------------------------
+
+def click_log_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the click log into a date-partitioned table in a fresh folder
+    under the checkpoint root and returns the table as written."""
+    from batchworks.plans.loads import load_click_log
+    from batchworks.sources.workspace import new_run_folder
+
+    (raw,) = _tables(spark, tables_dir, "user_events")
+    folder = new_run_folder(spark, "click_log_to_parquet")
+    load_click_log(raw, f"{folder}/clicks", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clicks")
+
+
+def merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the change log's daily batches into a fresh latest-profile
+    table (several days per version) and returns the merged table."""
+    from batchworks.plans.loads import ProfileMerge
+    from batchworks.sources.workspace import new_run_folder
+
+    (raw,) = _tables(spark, tables_dir, "profile_updates")
+    merge = ProfileMerge(spark, new_run_folder(spark, "merge_latest_profiles"))
+    merge.run(raw, batches_per_version=31)
+    return merge.table()

@@ -1,9 +1,9 @@
 """Graph jobs as iterated DataFrame joins and aggregations.
 
-Each round's result is cached and materialized by the round's convergence
-check; every few rounds it is also written with ``checkpoint()`` (reliable
-storage under the session's checkpoint directory). That keeps the plan short
-and means a lost executor recomputes at most a few rounds.
+Each round's result is written with ``checkpoint()`` (reliable storage under
+the session's checkpoint directory) before the next round reads it. That
+keeps every round's plan the same small size and means a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -22,25 +22,14 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(configured)
 
 
-def _advance(previous_cached: DataFrame | None, current: DataFrame, round_no: int, every: int) -> DataFrame:
-    """Checkpoint every ``every`` rounds and release the previous round's
-    cache once the current one is materialized."""
-    if round_no % every == 0:
-        current = current.checkpoint(eager=True)
-    if previous_cached is not None:
-        previous_cached.unpersist()
-    return current
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Label every vertex with the least initial label of its component.
 
-
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 4
-) -> DataFrame:
-    """Label every vertex with the least vertex id of its component.
-
-    ``vertices``: column ``id``; ``edges``: ``src, dst`` (undirected). Each
-    round every vertex takes the least label among itself and its
-    neighbours, until no label changes. The per-vertex minimum is a partial
-    aggregation, so a hub vertex is reduced map-side before the shuffle.
+    ``vertices``: ``id, label`` (the label a vertex starts with, usually its
+    id); ``edges``: ``src, dst`` (undirected). Each round every vertex takes
+    the least label among itself and its neighbours, until no label changes.
+    The per-vertex minimum is a partial aggregation, so a hub vertex is
+    reduced map-side before the shuffle.
     """
     ensure_checkpoint_dir(vertices)
     both = (
@@ -50,10 +39,8 @@ def connected_components(
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = vertices.select("id").distinct().select("id", F.col("id").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    cached = None
-    for round_no in range(1, max_rounds + 1):
+    labels = vertices.groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
+    for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
         )
@@ -63,13 +50,12 @@ def connected_components(
             .select(
                 "id",
                 F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.col("offer") < F.col("label")).alias("changed"),
+                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
             )
-            .cache()
+            .checkpoint(eager=True)
         )
         changed = updated.where(F.col("changed")).count()
-        labels = _advance(cached, updated.drop("changed"), round_no, checkpoint_every)
-        cached = updated
+        labels = updated.drop("changed")
         if changed == 0:
             break
     return labels
@@ -80,7 +66,6 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_rounds: int = 300,
-    checkpoint_every: int = 8,
 ) -> DataFrame:
     """PageRank of a weighted directed graph ``src, dst, weight``.
 
@@ -110,8 +95,7 @@ def page_rank(
         return nodes.select("page", F.lit(0.0).alias("rank"))
     ranks = nodes.select("page", "has_out", F.lit(1.0 / m).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    cached = None
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         flow = (
             share.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -128,14 +112,13 @@ def page_rank(
                 "old",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             )
-            .cache()
+            .checkpoint(eager=True)
         )
         moved, dangling = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks = _advance(cached, updated.drop("old"), round_no, checkpoint_every)
-        cached = updated
+        ranks = updated.drop("old")
         if moved is not None and moved <= tolerance:
             break
     return ranks.select("page", "rank")

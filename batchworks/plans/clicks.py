@@ -369,3 +369,13 @@ CLICK_LOG_TO_PARQUET_SQL = f"""
 SELECT user_id, ts AS event_ts, event_type, page, CAST(ts AS DATE) AS event_date
 FROM (SELECT *, {CLICK_TS_SQL} AS ts FROM user_events) WHERE ts IS NOT NULL
 """
+
+
+def page_rank(clicks: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """PageRank of pages over the weighted graph of in-session moves (both
+    pages known; self-moves kept): ``page, rank`` summing to 1."""
+    from batchworks.operators.graph import page_rank as rank_pages
+
+    moves = page_transitions(clicks).where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
+    edges = moves.select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("moves").alias("weight"))
+    return rank_pages(edges, damping=damping, tolerance=tolerance)

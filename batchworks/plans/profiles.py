@@ -99,17 +99,19 @@ def identity_clusters(profiles: DataFrame) -> DataFrame:
     """Users linked, directly or through others, by sharing a cleansed email:
     ``user_id, cluster_id`` (least user id of the cluster), ``cluster_size``.
 
-    Users and emails form one bipartite graph (emails prefixed so they cannot
-    collide with user ids); its connected components are the clusters. No
-    pairs of users are ever formed, so an email shared by a huge number of
-    users costs one edge per user.
+    Users and emails form one bipartite graph (ids prefixed so a user and an
+    email cannot collide); its connected components are the clusters. Email
+    vertices start with a label above every user label, so the least label
+    of a component is always a user id. No pairs of users are ever formed,
+    so an email shared by a huge number of users costs one edge per user.
     """
     c = cleanse_profiles(profiles).where(F.col("user_id").isNotNull())
-    users = c.select(F.concat(F.lit("u:"), "user_id").alias("id"))
+    user_vertex = F.concat(F.lit("u:"), "user_id")
+    users = c.select(user_vertex.alias("id"), user_vertex.alias("label"))
     edges = c.where(F.col("email").isNotNull()).select(
-        F.concat(F.lit("u:"), "user_id").alias("src"), F.concat(F.lit("e:"), "email").alias("dst")
+        user_vertex.alias("src"), F.concat(F.lit("e:"), "email").alias("dst")
     ).distinct()
-    vertices = users.unionByName(edges.select(F.col("dst").alias("id")))
+    vertices = users.unionByName(edges.select(F.col("dst").alias("id"), F.lit("v").alias("label")))
     labels = connected_components(vertices, edges)
     members = labels.where(F.col("id").startswith("u:")).select(
         F.substring("id", 3, 1 << 30).alias("user_id"),

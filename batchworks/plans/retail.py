@@ -384,3 +384,37 @@ SELECT a.product_id AS product_a, c.product_id AS product_b, count(*) AS orders
 FROM b a JOIN b c ON a.order_id = c.order_id AND a.product_id < c.product_id
 GROUP BY 1, 2 HAVING count(*) >= 3
 """
+
+
+def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Four spending segments from each customer's history: k-means on
+    ``ln(1 + revenue)``, ``ln(1 + orders)`` and ``ln(1 + units)`` (negative
+    totals count as 0; customers without revenue are left out)."""
+    from batchworks.operators.clustering import kmeans_assign
+
+    clv = customer_lifetime_value(orders).where(F.col("revenue").isNotNull())
+    feats = clv.select(
+        "customer_id",
+        F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("x_revenue"),
+        F.log1p(F.col("orders").cast("double")).alias("x_orders"),
+        F.log1p(F.greatest(F.coalesce(F.col("units"), F.lit(0)), F.lit(0)).cast("double")).alias("x_units"),
+    )
+    seg = kmeans_assign(feats, ["x_revenue", "x_orders", "x_units"], k, seed=seed, id_col="customer_id")
+    return seg.select("customer_id", F.col("cluster").alias("segment"))
+
+
+def product_recommendations(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` catalog products per customer by implicit feedback (units
+    bought, returns ignored), from alternating least squares:
+    ``customer_id, rank, product_id, score``."""
+    from batchworks.operators.recommend import recommend_top_k
+
+    known = products.select("product_id").distinct()
+    bought = (
+        orders.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
+        .join(known, "product_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    strength = bought.select("customer_id", "product_id", F.log1p("units").alias("strength"))
+    return recommend_top_k(strength, "customer_id", "product_id", "strength", k=k)
