@@ -330,3 +330,74 @@ def merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge = ProfileMerge(spark, new_run_folder(spark, "merge_latest_profiles"))
     merge.run(raw, batches_per_version=31)
     return merge.table()
+
+
+# --- streaming jobs over a replay of a table ------------------------------------
+# Each run streams the table's Parquet file(s) through the streaming job in a
+# fresh folder under the checkpoint root and returns the job's result table.
+
+def _stream_run(spark: SparkSession, tables_dir: str, table: str, job_name: str) -> tuple[str, str]:
+    from batchworks.sources.tables import table_path
+    from batchworks.sources.workspace import new_run_folder
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return table_path(tables_dir, table), new_run_folder(spark, job_name)
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.word_count(spark, *_stream_run(spark, tables_dir, "text_lines", "stream_word_count"))
+
+
+def stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.category_revenue(spark, *_stream_run(spark, tables_dir, "category_orders", "stream_category_revenue"))
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.user_sessions(spark, *_stream_run(spark, tables_dir, "user_events", "stream_user_sessions"))
+
+
+def stream_event_tag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.event_tag_metrics(spark, *_stream_run(spark, tables_dir, "app_events", "stream_event_tag_metrics"))
+
+
+def stream_ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    events, _ = sj.ingest_event_feed(
+        spark, *_stream_run(spark, tables_dir, "event_feed_lines", "stream_ingest_event_feed")
+    )
+    return events
+
+
+def stream_dedupe_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"))
+
+
+def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.latest_profiles_upsert(
+        spark, *_stream_run(spark, tables_dir, "profile_updates", "stream_latest_profiles_upsert")
+    )
+
+
+def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"))
+
+
+def stream_sliding_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from batchworks.streaming import jobs as sj
+
+    return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"))
