@@ -63,25 +63,41 @@ def well_formed(v: Column, value: Column) -> Column:
     return ok
 
 
+EVENT_FIELDS = [
+    ("event_id", "string"),
+    ("event_time", "string"),
+    ("user_id", "string"),
+    ("event_type", "string"),
+    ("device", "string"),
+    ("tags", "array<string>"),
+    ("metadata", "struct<plan:string,country:string>"),
+]
+
+
+def _record(v: Column, value: Column) -> Column:
+    return F.struct(
+        well_formed(v, value).alias("__ok"),
+        *[F.try_variant_get(v, f"$.{name}", kind).alias(name) for name, kind in EVENT_FIELDS],
+    )
+
+
 def classify_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Non-blank lines with ``__v`` (the parsed variant) and ``__ok``."""
+    """Non-blank lines with ``__ok`` and the parsed event fields.
+
+    Each line is parsed once: the variant is bound to a lambda variable of a
+    one-element ``transform`` and the record leaves through ``inline``. A
+    plain column would be substituted into every check by filter pushdown,
+    parsing the line once per check.
+    """
     value = F.col(value_col)
-    parsed = lines.where(~is_blank(value)).withColumn("__v", F.try_parse_json(value))
-    return parsed.withColumn("__ok", well_formed(F.col("__v"), value))
+    parsed = F.transform(F.array(F.try_parse_json(value)), lambda v: _record(v, value))
+    return lines.where(~is_blank(value)).select("*", F.inline(parsed))
 
 
 def parsed_events(classified: DataFrame, keep: list[str]) -> DataFrame:
     """Well-formed lines as typed events: ``keep`` columns plus the event
     fields (JSON escapes decoded, numbers in ``user_id`` as digits)."""
-    v = F.col("__v")
-    return classified.where(F.col("__ok")).select(
-        *keep,
-        *[F.variant_get(v, f"$.{f}", "string").alias(f) for f in ["event_id", "event_time"]],
-        F.variant_get(v, "$.user_id", "string").alias("user_id"),
-        *[F.variant_get(v, f"$.{f}", "string").alias(f) for f in ["event_type", "device"]],
-        F.variant_get(v, "$.tags", "array<string>").alias("tags"),
-        F.variant_get(v, "$.metadata", "struct<plan:string,country:string>").alias("metadata"),
-    )
+    return classified.where(F.col("__ok")).select(*keep, *[name for name, _ in EVENT_FIELDS])
 
 
 def malformed_lines(classified: DataFrame, keep: list[str]) -> DataFrame:
