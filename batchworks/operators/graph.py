@@ -8,7 +8,7 @@ recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -95,7 +95,7 @@ def page_rank(
         return nodes.select("page", F.lit(0.0).alias("rank"))
     ranks = nodes.select("page", "has_out", F.lit(1.0 / m).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         flow = (
             share.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -112,13 +112,18 @@ def page_rank(
                 "old",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             )
-            .checkpoint(eager=True)
         )
-        moved, dangling = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = updated.drop("old")
+        # The round's convergence figures are gathered while the checkpoint
+        # job writes the new ranks, so each round runs one Spark job.
+        stats = Observation(f"page_rank_round_{round_no}")
+        observed = updated.observe(
+            stats,
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        )
+        ranks = observed.drop("old").checkpoint(eager=True)
+        figures = stats.get
+        moved, dangling = figures["moved"], figures["dangling"]
         if moved is not None and moved <= tolerance:
             break
     return ranks.select("page", "rank")
