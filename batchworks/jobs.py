@@ -401,3 +401,17 @@ def stream_sliding_page_views(spark: SparkSession, tables_dir: str) -> DataFrame
     from batchworks.streaming import jobs as sj
 
     return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"))
+
+
+# --- further reports ------------------------------------------------------------
+
+def new_vs_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks.new_vs_returning_users(*_tables(spark, tables_dir, "user_events"))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.status_transitions(*_tables(spark, tables_dir, "profile_updates"))
+
+
+def basket_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.basket_pair_lift(*_tables(spark, tables_dir, "retail_orders"))

@@ -379,3 +379,29 @@ def page_rank(clicks: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     moves = page_transitions(clicks).where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
     edges = moves.select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("moves").alias("weight"))
     return rank_pages(edges, damping=damping, tolerance=tolerance)
+
+
+def new_vs_returning_users(clicks: DataFrame) -> DataFrame:
+    """Per day: active users split into those on their first active day and
+    returning ones (valid times and non-NULL users only)."""
+    timed = with_event_ts(clicks).where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    user_days = timed.select("user_id", F.to_date("event_ts").alias("event_date")).distinct()
+    first_day = F.min("event_date").over(Window.partitionBy("user_id"))
+    flagged = user_days.withColumn("__new", F.col("event_date") == first_day)
+    return flagged.groupBy("event_date").agg(
+        F.count("*").alias("active_users"),
+        F.count(F.when(F.col("__new"), 1)).alias("new_users"),
+        F.count(F.when(~F.col("__new"), 1)).alias("returning_users"),
+    )
+
+
+NEW_VS_RETURNING_USERS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS event_date
+           FROM (SELECT user_id, {CLICK_TS_SQL} AS ts FROM user_events)
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_id, min(event_date) AS first_day FROM d GROUP BY 1)
+SELECT event_date, count(*) AS active_users,
+       count(*) FILTER (WHERE event_date = first_day) AS new_users,
+       count(*) FILTER (WHERE event_date <> first_day) AS returning_users
+FROM d JOIN f USING (user_id) GROUP BY 1
+"""

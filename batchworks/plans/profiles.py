@@ -239,3 +239,39 @@ SELECT l.city, count(*) AS clicks, count(DISTINCT e.user_id) AS users
 FROM user_events e LEFT JOIN l ON e.user_id = l.user_id
 WHERE e.user_id IS NOT NULL GROUP BY l.city
 """
+
+
+def status_transitions(profiles: DataFrame) -> DataFrame:
+    """How often a user's status moves from one value to another between
+    consecutive versions of the profile history (unchanged steps included):
+    ``from_status, to_status, transitions, users``."""
+    history = profile_history_scd2(profiles)
+    keyed = history.select(
+        "user_id",
+        "valid_from",
+        "valid_to",
+        "status",
+        F.coalesce("user_id", F.lit("")).alias("__k"),
+        F.col("user_id").isNull().alias("__kn"),
+    )
+    prev = keyed.select("__k", "__kn", F.col("valid_to").alias("__at"), F.col("status").alias("from_status"))
+    nxt = keyed.select("__k", "__kn", F.col("valid_from").alias("__at"), F.col("status").alias("to_status"), "user_id")
+    steps = prev.join(nxt, ["__k", "__kn", "__at"])
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users")
+    )
+
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH c AS ({CLEANSED_PROFILES_SQL}),
+v AS (SELECT user_id, updated_ts, status,
+             row_number() OVER (PARTITION BY user_id, updated_ts ORDER BY source DESC NULLS LAST,
+                                email DESC NULLS LAST, city DESC NULLS LAST, status DESC NULLS LAST) AS rn
+      FROM c WHERE updated_ts IS NOT NULL),
+h AS (SELECT user_id, status AS to_status,
+             lag(status) OVER (PARTITION BY user_id ORDER BY updated_ts) AS from_status,
+             lag(updated_ts) OVER (PARTITION BY user_id ORDER BY updated_ts) AS prev_ts
+      FROM v WHERE rn = 1)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT user_id) AS users
+FROM h WHERE prev_ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -418,3 +418,37 @@ def product_recommendations(orders: DataFrame, products: DataFrame, k: int = 10)
     )
     strength = bought.select("customer_id", "product_id", F.log1p("units").alias("strength"))
     return recommend_top_k(strength, "customer_id", "product_id", "strength", k=k)
+
+
+def basket_pair_lift(orders: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Association strength of product pairs bought together in at least
+    ``min_orders`` orders: support (share of orders with both), confidence
+    each way and lift (support over the product of single supports)."""
+    baskets = orders.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    singles = baskets.groupBy("product_id").agg(F.count("*").alias("__n"))
+    n_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    pairs = basket_pairs(orders, min_orders)
+    a = singles.select(F.col("product_id").alias("product_a"), F.col("__n").alias("orders_a"))
+    b = singles.select(F.col("product_id").alias("product_b"), F.col("__n").alias("orders_b"))
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    return joined.select(
+        "product_a",
+        "product_b",
+        "orders",
+        (F.col("orders") / n_orders).alias("support"),
+        (F.col("orders") / F.col("orders_a")).alias("confidence_a_to_b"),
+        (F.col("orders") / F.col("orders_b")).alias("confidence_b_to_a"),
+        (F.col("orders") * n_orders / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+    )
+
+
+BASKET_PAIR_LIFT_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM retail_orders WHERE product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+t AS (SELECT count(DISTINCT order_id) AS n FROM b),
+p AS ({BASKET_PAIRS_SQL})
+SELECT p.product_a, p.product_b, p.orders, p.orders / t.n AS support,
+       p.orders / sa.n AS confidence_a_to_b, p.orders / sb.n AS confidence_b_to_a,
+       p.orders * t.n / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, t
+"""
