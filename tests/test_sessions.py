@@ -1,5 +1,5 @@
-"""Sessionization and per-user ordered scans, against a plain Python
-reference on small made-up click rows."""
+"""Sessionization and per-user ordered scans, against a plain Python model
+of the rule on small made-up click rows."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def _t(seconds: int) -> str:
     return (BASE + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def reference_sessions(rows, gap):
+def plain_sessions(rows, gap):
     """Sessions per user by the plain rule: sort by time (NULL first), open on
     the first row, a NULL time on either side, or a gap above ``gap``."""
     out = []
@@ -84,8 +84,8 @@ EDGE_ROWS = [
 
 @pytest.mark.parametrize("gap", [1800, 600, 0])
 @pytest.mark.parametrize("chunk", [60, 3600])
-def test_edge_rows_match_reference(spark, gap, chunk):
-    assert spark_sessions(spark, EDGE_ROWS, gap, chunk) == reference_sessions(EDGE_ROWS, gap)
+def test_edge_rows_match_plain_model(spark, gap, chunk):
+    assert spark_sessions(spark, EDGE_ROWS, gap, chunk) == plain_sessions(EDGE_ROWS, gap)
 
 
 def test_exact_gap_stays_and_bad_times_come_first(spark):
@@ -138,10 +138,10 @@ click_rows = st.lists(
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=click_rows, gap=st.sampled_from([0, 60, 1800]))
-def test_random_clicks_match_reference(spark, rows, gap):
+def test_random_clicks_match_plain_model(spark, rows, gap):
     full = [(u, t, "view", "p") for u, t in rows]
     got = spark_sessions(spark, full, gap, chunk_seconds=900)
-    assert got == reference_sessions(full, gap)
+    assert got == plain_sessions(full, gap)
     assert sum(s[4] for s in got) == len(full)
 
 
