@@ -206,7 +206,10 @@ def category_revenue_share(orders: DataFrame, customers: DataFrame, products: Da
         "category",
         F.col("__rev").cast("double").alias("revenue"),
         F.col("__total").cast("double").alias("region_revenue"),
-        F.when(F.col("__total") != 0, (F.col("__rev") / F.col("__total")).cast("double")).alias("share"),
+        # Divide as doubles: a decimal quotient would keep only six places.
+        F.when(
+            F.col("__total") != 0, F.col("__rev").cast("double") / F.col("__total").cast("double")
+        ).alias("share"),
     )
 
 

@@ -96,7 +96,7 @@ def tfidf_terms_per_file(lines: DataFrame) -> DataFrame:
         "term",
         "tf",
         "df",
-        (F.col("tf") * F.log((n_files + 1) / (F.col("df") + 1))).alias("tfidf"),
+        (F.col("tf") * F.ln((n_files + 1) / (F.col("df") + 1))).alias("tfidf"),
     )
 
 
