@@ -2,7 +2,8 @@
 
 String keys are mapped to the integer ids ALS needs with ``zipWithIndex``
 (a distributed numbering: one pass to count partition sizes, no shuffle),
-and mapped back with joins.
+and mapped back with joins. The mapping is written to the checkpoint folder
+once, so a recomputed task can never renumber keys.
 """
 
 from __future__ import annotations
@@ -14,11 +15,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def index_keys(keys: DataFrame, key_col: str, id_col: str) -> DataFrame:
-    """Distinct ``key_col`` values numbered 0..n-1 in ``id_col`` (int)."""
-    distinct = keys.select(key_col).distinct()
+    """Distinct ``key_col`` values numbered 0..n-1 in ``id_col`` (int).
+
+    Rows are sorted within their hash partitions so a recomputed partition
+    numbers its keys the same way, and the mapping is checkpointed so every
+    later use (ratings, and mapping results back) reads the same ids."""
+    distinct = keys.select(key_col).distinct().sortWithinPartitions(key_col)
     schema = StructType([StructField(key_col, StringType()), StructField(id_col, LongType())])
     numbered = distinct.rdd.zipWithIndex().map(lambda kv: (kv[0][0], kv[1]))
-    return keys.sparkSession.createDataFrame(numbered, schema).withColumn(id_col, F.col(id_col).cast("int"))
+    mapping = keys.sparkSession.createDataFrame(numbered, schema).withColumn(id_col, F.col(id_col).cast("int"))
+    return mapping.checkpoint(eager=True)
 
 
 def recommend_top_k(
@@ -35,6 +41,9 @@ def recommend_top_k(
 ) -> DataFrame:
     """Top ``k`` items per user from implicit strengths: ``user, rank, item,
     score`` with rank 1..k by descending predicted preference."""
+    from batchworks.operators.graph import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(interactions)
     users = index_keys(interactions, user_col, "__u")
     items = index_keys(interactions, item_col, "__i")
     ratings = interactions.join(users, user_col).join(items, item_col).select(
