@@ -41,11 +41,12 @@ def is_blank(value: Column) -> Column:
 def well_formed(v: Column, value: Column) -> Column:
     """True when the parsed line ``v`` is an event record (see module doc).
 
-    Spark's JSON parser stops after the first value, so the line is also
-    required to begin with ``{`` and end with ``}`` around outer white space.
+    Spark's JSON parser stops after the first value, so text after it would
+    go unnoticed; wrapped in ``[...]`` the line must also parse as an array of
+    exactly one element, which rejects a second object or trailing text.
     """
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    braces = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
+    braces = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
     checks = [_absent_or(_kind(v, f"$.{f}"), "STRING") for f in STRING_FIELDS]
     uid = _kind(v, "$.user_id")
     checks.append(uid.isNull() | uid.isin("VOID", "STRING") | uid.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"))

@@ -57,13 +57,15 @@ def test_feed_classification(spark):
         "",
         '{"event_id":"f6","event_time":"2026-03-01T00:00:00"',
         '{"event_id":"f7","tags":[],"metadata":null}',
+        '{"event_id":"f8"}{"event_id":"f9"}',
+        '{"event_id":"f10"} trailing',
     ]
     lines = spark.createDataFrame([(i, "feed.jsonl", v) for i, v in enumerate(values)], "line_id bigint, file_name string, value string")
     good = {r.line_id: r for r in feed.ingest_event_feed(lines).collect()}
     bad = {r.line_id for r in feed.quarantine_event_feed(lines).collect()}
     assert set(good) == {0, 9}
-    assert bad == {1, 2, 3, 4, 5, 8}
+    assert bad == {1, 2, 3, 4, 5, 8, 10, 11}
     assert good[0].user_id == "42" and good[0].tags == ["café", None] and good[0].metadata.plan == "pro"
     metrics = feed.event_feed_tag_metrics(lines).collect()
     nulls = [r for r in metrics if r.event_date is None and r.device is None and r.event_type is None and r.plan == "free"]
-    assert sum(r.event_count for r in nulls if r.tag == "untagged") == 6 + 1
+    assert sum(r.event_count for r in nulls if r.tag == "untagged") == 8 + 1
