@@ -3,18 +3,23 @@
 Spark ML's ``KMeans`` (k-means|| seeding, distributed Lloyd rounds) finds the
 centres; its model can stop one update short of a fixed point, so a few more
 Lloyd rounds run as plain DataFrame aggregations until no member changes
-cluster. Each round ships only the k centres to the executors.
+cluster. Each round ships only the k centres to the executors and writes the
+assignment to the checkpoint folder, counting moved members on the way.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from batchworks.operators.graph import ensure_checkpoint_dir
+
 
 def _nearest(features: Sequence[str], centres: list[list[float]]) -> Column:
     dists = [
@@ -47,24 +52,24 @@ def kmeans_assign(
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="__features", maxIter=50, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    points = df.select(id_col, *features).cache()
-    assigned = points.withColumn("cluster", _nearest(features, centres))
-    try:
-        for _ in range(max_rounds):
-            stats = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-            by_cluster = sorted(stats, key=lambda r: r["cluster"])
-            new_centres = [[float(r[f]) for f in features] for r in by_cluster]
-            reassigned = points.withColumn("cluster", _nearest(features, new_centres)).cache()
-            moved = (
-                reassigned.alias("n")
-                .join(assigned.alias("o"), id_col)
-                .where(F.col("n.cluster") != F.col("o.cluster"))
-                .count()
-            )
-            assigned.unpersist()
-            assigned = reassigned
-            if moved == 0:
-                break
-        return assigned.select(id_col, F.col("cluster").cast("int"))
-    finally:
-        points.unpersist()
+    ensure_checkpoint_dir(df)
+    assigned = df.select(id_col, *features).withColumn("cluster", _nearest(features, centres))
+    assigned = assigned.checkpoint(eager=True)
+    for round_no in range(max_rounds):
+        stats = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
+        new_centres = [[float(r[f]) for f in features] for r in sorted(stats, key=lambda r: r["cluster"])]
+        nearest = _nearest(features, new_centres)
+        # Members keep their cluster's position in ``new_centres`` so that an
+        # unchanged assignment compares equal.
+        position = {r["cluster"]: i for i, r in enumerate(sorted(stats, key=lambda r: r["cluster"]))}
+        renumber = F.create_map(*[x for k, v in position.items() for x in (F.lit(k), F.lit(v))])
+        moved = Observation(f"kmeans_{uuid.uuid4().hex}_{round_no}")
+        assigned = (
+            assigned.select(id_col, *features, renumber[F.col("cluster")].alias("__old"), nearest.alias("cluster"))
+            .observe(moved, F.count(F.when(F.col("cluster") != F.col("__old"), 1)).alias("moved"))
+            .drop("__old")
+            .checkpoint(eager=True)
+        )
+        if moved.get["moved"] == 0:
+            break
+    return assigned.select(id_col, F.col("cluster").cast("int"))

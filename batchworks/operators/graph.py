@@ -8,6 +8,8 @@ recomputes at most one round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -40,23 +42,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .checkpoint(eager=True)
     )
     labels = vertices.groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
         )
         best_offer = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best_offer, "id", "left")
-            .select(
-                "id",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-            )
+        updated = labels.join(best_offer, "id", "left").select(
+            "id",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        )
+        # The number of changed labels is gathered while the checkpoint job
+        # writes the new labels, so each round runs one Spark job.
+        stats = Observation(f"components_{uuid.uuid4().hex}_{round_no}")
+        labels = (
+            updated.observe(stats, F.count(F.when(F.col("changed"), 1)).alias("changed"))
+            .drop("changed")
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("changed")).count()
-        labels = updated.drop("changed")
-        if changed == 0:
+        if stats.get["changed"] == 0:
             break
     return labels
 
@@ -115,7 +119,7 @@ def page_rank(
         )
         # The round's convergence figures are gathered while the checkpoint
         # job writes the new ranks, so each round runs one Spark job.
-        stats = Observation(f"page_rank_round_{round_no}")
+        stats = Observation(f"page_rank_{uuid.uuid4().hex}_{round_no}")
         observed = updated.observe(
             stats,
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
