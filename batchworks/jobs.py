@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchworks.plans import app_events, clicks, profiles, retail, sales, text
-from batchworks.sources.tables import read_table
+from batchworks.operators.tags import explode_tags as explode
+from batchworks.plans import app_events, clicks, feed, profiles, quality, retail, sales, text
+from batchworks.plans.loads import ProfileMerge, load_click_log
+from batchworks.sources.tables import read_table, table_path
+from batchworks.sources.workspace import new_run_folder
+from batchworks.streaming import jobs as sj
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -233,8 +237,6 @@ def users_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- app events ---------------------------------------------------------------
 
 def explode_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.operators.tags import explode_tags as explode
-
     return explode(*_tables(spark, tables_dir, "app_events"))
 
 
@@ -269,20 +271,14 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- JSON event feed ----------------------------------------------------------
 
 def ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.plans import feed
-
     return feed.ingest_event_feed(*_tables(spark, tables_dir, "event_feed_lines"))
 
 
 def quarantine_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.plans import feed
-
     return feed.quarantine_event_feed(*_tables(spark, tables_dir, "event_feed_lines"))
 
 
 def event_feed_tag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.plans import feed
-
     return feed.event_feed_tag_metrics(*_tables(spark, tables_dir, "event_feed_lines"))
 
 
@@ -301,8 +297,6 @@ def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.plans import quality
-
     return quality.time_parse_quality(*_tables(spark, tables_dir, "user_events", "profile_updates", "app_events"))
 
 
@@ -311,9 +305,6 @@ def time_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_log_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the click log into a date-partitioned table in a fresh folder
     under the checkpoint root and returns the table as written."""
-    from batchworks.plans.loads import load_click_log
-    from batchworks.sources.workspace import new_run_folder
-
     (raw,) = _tables(spark, tables_dir, "user_events")
     folder = new_run_folder(spark, "click_log_to_parquet")
     load_click_log(raw, f"{folder}/clicks", f"{folder}/quarantine")
@@ -323,9 +314,6 @@ def click_log_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the change log's daily batches into a fresh latest-profile
     table (several days per version) and returns the merged table."""
-    from batchworks.plans.loads import ProfileMerge
-    from batchworks.sources.workspace import new_run_folder
-
     (raw,) = _tables(spark, tables_dir, "profile_updates")
     merge = ProfileMerge(spark, new_run_folder(spark, "merge_latest_profiles"))
     merge.run(raw, batches_per_version=31)
@@ -337,40 +325,27 @@ def merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # fresh folder under the checkpoint root and returns the job's result table.
 
 def _stream_run(spark: SparkSession, tables_dir: str, table: str, job_name: str) -> tuple[str, str]:
-    from batchworks.sources.tables import table_path
-    from batchworks.sources.workspace import new_run_folder
-
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return table_path(tables_dir, table), new_run_folder(spark, job_name)
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.word_count(spark, *_stream_run(spark, tables_dir, "text_lines", "stream_word_count"))
 
 
 def stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.category_revenue(spark, *_stream_run(spark, tables_dir, "category_orders", "stream_category_revenue"))
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.user_sessions(spark, *_stream_run(spark, tables_dir, "user_events", "stream_user_sessions"))
 
 
 def stream_event_tag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.event_tag_metrics(spark, *_stream_run(spark, tables_dir, "app_events", "stream_event_tag_metrics"))
 
 
 def stream_ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     events, _ = sj.ingest_event_feed(
         spark, *_stream_run(spark, tables_dir, "event_feed_lines", "stream_ingest_event_feed")
     )
@@ -378,28 +353,20 @@ def stream_ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"))
 
 
 def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.latest_profiles_upsert(
         spark, *_stream_run(spark, tables_dir, "profile_updates", "stream_latest_profiles_upsert")
     )
 
 
 def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"))
 
 
 def stream_sliding_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from batchworks.streaming import jobs as sj
-
     return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"))
 
 

@@ -41,7 +41,8 @@ def cleanse_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _render(df: DataFrame) -> DataFrame:
+def render_latest(df: DataFrame) -> DataFrame:
+    """Cleansed winners in the output layout, ``updated_at`` as text."""
     return df.select(
         "user_id",
         "email",
@@ -67,7 +68,7 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
     """Cleansed latest record per user, whole row (no backfill of NULLs),
     ``updated_at`` re-rendered as ``yyyy-MM-dd HH:mm:ss``; ordered by user.
     Applying it to its own output changes nothing."""
-    return _render(latest_cleansed(cleanse_profiles(profiles))).orderBy(
+    return render_latest(latest_cleansed(cleanse_profiles(profiles))).orderBy(
         F.asc_nulls_first("user_id")
     )
 
