@@ -174,3 +174,52 @@ def test_funnel_steps_in_order(spark):
     res = click_jobs.conversion_funnel(spark.createDataFrame(rows, SCHEMA)).orderBy("step").collect()
     assert [(r.step, r.sessions) for r in res] == [(1, 2), (2, 1), (3, 1), (4, 1)]
     assert res[1].rate == 0.5
+
+
+def plain_rows(rows, gap):
+    """Per-row (user, time text, session number, previous time) by the plain
+    rule, as a sorted list."""
+    out = []
+    key = lambda r: (r[0] is None, r[0] or "")
+    for user, group in itertools.groupby(sorted(rows, key=key), key=lambda r: r[0]):
+        parsed = []
+        for r in group:
+            try:
+                t = dt.datetime.strptime(r[1], "%Y-%m-%dT%H:%M:%S") if r[1] is not None else None
+            except ValueError:
+                t = None
+            parsed.append((t, r))
+        parsed.sort(key=lambda p: (p[0] is not None, p[0] or BASE))
+        n, prev = 0, None
+        for i, (t, r) in enumerate(parsed):
+            if i == 0 or t is None or prev is None or (t - prev).total_seconds() > gap:
+                n += 1
+            out.append((user, r[1], n, prev))
+            prev = t
+    return sorted(out, key=repr)
+
+
+copy_rows = st.lists(
+    st.tuples(st.sampled_from(["a", None]), st.one_of(st.integers(min_value=0, max_value=3).map(lambda k: _t(k * 1000)), st.just("bad"))),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=copy_rows)
+def test_row_level_outputs_with_copies(spark, rows):
+    full = [(u, t, "view", "p") for u, t in rows]
+    df = spark.createDataFrame(full, SCHEMA).repartition(3)
+    labelled = sessionize(df, "user_id", click_jobs.click_time(), gap_seconds=1500, chunk_seconds=1200).collect()
+    got = sorted(((r.user_id, r.event_time, r.session_number) for r in labelled), key=repr)
+    want = plain_rows(full, 1500)
+    assert got == sorted(((u, t, n) for u, t, n, _ in want), key=repr)
+    opens = {}
+    for r in labelled:
+        opens[r.session_id] = opens.get(r.session_id, 0) + r.is_new_session
+    assert set(opens.values()) == {1}
+    prevs = previous_event_times(df, "user_id", click_jobs.click_time(), chunk_seconds=1200).collect()
+    assert sorted(((r.user_id, r.event_time, r.prev_ts) for r in prevs), key=repr) == sorted(
+        ((u, t, p) for u, t, _, p in want), key=repr
+    )
