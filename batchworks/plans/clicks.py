@@ -125,26 +125,32 @@ def page_transitions(clicks: DataFrame, gap_minutes: int = 30, chunk_seconds: in
     """Counts of moves from one page to the next within sessions.
 
     Within a session, clicks are ordered by time, then page, then event type
-    (NULLs first). The session's clicks are cut into time chunks so a very
-    long session is not sorted in one task: moves inside a chunk come from
+    (NULLs first). Copies of a click are collapsed first with their count:
+    ``n`` identical clicks in a row make ``n - 1`` moves from their page to
+    itself. The distinct clicks are cut into time chunks so a very long
+    session is not sorted in one task: moves inside a chunk come from
     ``lead``, and the move across a chunk boundary joins the chunk's last
     click to the next chunk's first click.
     """
     rows = sessionize_events(clicks, gap_minutes).where(F.col("event_ts").isNotNull())
-    rows = rows.withColumn("__chunk", F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)))
+    distinct = rows.groupBy("session_id", "event_ts", "page", "event_type").agg(F.count("*").alias("__n"))
+    distinct = distinct.withColumn("__chunk", F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)))
     w = Window.partitionBy("session_id", "__chunk").orderBy(
         "event_ts", F.asc_nulls_first("page"), F.asc_nulls_first("event_type")
     )
     inner = (
-        rows.select(
+        distinct.select(
             F.col("page").alias("from_page"),
             F.lead("page").over(w).alias("to_page"),
             F.lead(F.lit(1)).over(w).alias("__has_next"),
         )
         .where(F.col("__has_next").isNotNull())
-        .drop("__has_next")
+        .select("from_page", "to_page", F.lit(1).cast("bigint").alias("__w"))
     )
-    ends = rows.groupBy("session_id", "__chunk").agg(
+    repeats = distinct.where(F.col("__n") > 1).select(
+        F.col("page").alias("from_page"), F.col("page").alias("to_page"), (F.col("__n") - 1).alias("__w")
+    )
+    ends = distinct.groupBy("session_id", "__chunk").agg(
         F.min(F.struct("event_ts", "page", "event_type")).alias("__first"),
         F.max(F.struct("event_ts", "page", "event_type")).alias("__last"),
     )
@@ -155,9 +161,10 @@ def page_transitions(clicks: DataFrame, gap_minutes: int = 30, chunk_seconds: in
             F.lead("__first").over(wc).alias("__next"),
         )
         .where(F.col("__next").isNotNull())
-        .select("from_page", F.col("__next.page").alias("to_page"))
+        .select("from_page", F.col("__next.page").alias("to_page"), F.lit(1).cast("bigint").alias("__w"))
     )
-    return inner.unionByName(across).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
+    moves = inner.unionByName(repeats).unionByName(across)
+    return moves.groupBy("from_page", "to_page").agg(F.sum("__w").cast("bigint").alias("moves"))
 
 
 def conversion_funnel(clicks: DataFrame, steps: list[str] = FUNNEL_STEPS, gap_minutes: int = 30) -> DataFrame:

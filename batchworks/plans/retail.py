@@ -236,10 +236,10 @@ def latest_order_per_customer(orders: DataFrame) -> DataFrame:
     )
 
 
-def running_units_per_customer(orders: DataFrame, chunk_days: int = 31) -> DataFrame:
+def running_units_per_customer(orders: DataFrame, chunk_days: int = 1) -> DataFrame:
     """Cumulative units per customer along (order_date NULL first, order_id,
-    product_id NULL first, quantity). Lines are cut into date chunks so one
-    customer's lines are summed in many tasks."""
+    product_id NULL first, quantity). Lines are cut into date chunks (one
+    day by default) so one customer's lines are summed in many tasks."""
     lines = orders.where(F.col("customer_id").isNotNull())
     order = [
         F.asc_nulls_first("order_date"),
