@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchworks import jobs
-from batchworks.plans import app_events, clicks, sales, text
+from batchworks.plans import clicks
 from batchworks.operators.tags import explode_tags
 from batchworks.sources.tables import read_table
 
