@@ -382,3 +382,7 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.basket_pair_lift(*_tables(spark, tables_dir, "retail_orders"))
+
+
+def landing_page_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks.landing_page_sessions(*_tables(spark, tables_dir, "user_events"))

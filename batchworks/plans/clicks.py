@@ -167,6 +167,25 @@ def page_transitions(clicks: DataFrame, gap_minutes: int = 30, chunk_seconds: in
     return moves.groupBy("from_page", "to_page").agg(F.sum("__w").cast("bigint").alias("moves"))
 
 
+def landing_page_sessions(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per landing page (the page of a session's first click, ordered by
+    time, then page and event type with NULLs first): sessions, mean clicks
+    per session and mean session length in seconds. Clicks without a valid
+    time are left out."""
+    rows = sessionize_events(clicks, gap_minutes).where(F.col("event_ts").isNotNull())
+    first = F.min(F.struct("event_ts", "page", "event_type"))
+    sessions = rows.groupBy("session_id").agg(
+        first.alias("__first"),
+        F.count("*").alias("__clicks"),
+        (F.unix_seconds(F.max("event_ts")) - F.unix_seconds(F.min("event_ts"))).alias("__seconds"),
+    )
+    return sessions.groupBy(F.col("__first.page").alias("landing_page")).agg(
+        F.count("*").alias("sessions"),
+        F.avg("__clicks").alias("avg_clicks"),
+        F.avg("__seconds").alias("avg_seconds"),
+    )
+
+
 def conversion_funnel(clicks: DataFrame, steps: list[str] = FUNNEL_STEPS, gap_minutes: int = 30) -> DataFrame:
     """How many sessions reach each funnel step in order: step k is reached
     when an event of type ``steps[k]`` happens at or after the step k-1
@@ -412,3 +431,14 @@ SELECT event_date, count(*) AS active_users,
        count(*) FILTER (WHERE event_date <> first_day) AS returning_users
 FROM d JOIN f USING (user_id) GROUP BY 1
 """
+
+LANDING_PAGE_SESSIONS_SQL = SESSIONIZED_CLICKS_SQL.replace("{gap}", str(1800)) + """
+, s AS (
+  SELECT user_id, session_number,
+         first(page ORDER BY event_ts, page NULLS FIRST, event_type NULLS FIRST) AS landing,
+         count(*) AS clicks, epoch(max(event_ts)) - epoch(min(event_ts)) AS seconds
+  FROM n WHERE event_ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT landing AS landing_page, count(*) AS sessions, avg(clicks) AS avg_clicks, avg(seconds) AS avg_seconds
+FROM s GROUP BY 1
+"""
