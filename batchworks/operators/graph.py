@@ -34,6 +34,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     reduced map-side before the shuffle.
     """
     ensure_checkpoint_dir(vertices)
+    edges = edges.select("src", "dst").checkpoint(eager=True)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -69,22 +70,31 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 300,
+    max_rounds: int = 400,
+    rounds_per_job: int = 10,
 ) -> DataFrame:
     """PageRank of a weighted directed graph ``src, dst, weight``.
 
-    Each round: ``r'(p) = (1 - d) / M + d * (sum over q->p of r(q) w(q,p) /
-    out(q) + D / M)`` where D is the rank held by nodes without out-edges.
-    Stops when no rank moves by more than ``tolerance`` relative to itself.
-    Returns ``page, rank`` with ranks summing to 1.
+    The fixed point of ``r(p) = (1 - d) / M + d * (sum over q->p of r(q)
+    w(q,p) / out(q) + D / M)``, where D is the rank held by pages without
+    out-edges, with ranks summing to 1. Returns ``page, rank``.
+
+    The dangling rank D is carried by a virtual sink node: every page without
+    out-edges links to it, it links to every page with share 1/M, and its own
+    value is not damped. The fixed point is unchanged, but no round needs a
+    global scalar, so ``rounds_per_job`` rounds are chained into one Spark job
+    and checkpointed together. Iteration stops when no rank moved by more
+    than ``tolerance`` of itself over a whole block of rounds.
     """
     ensure_checkpoint_dir(edges)
+    # The edge list feeds several tables below; write it once.
+    edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
+    sink = F.lit("z")
+
+    def real(c: str):
+        return F.concat(F.lit("p:"), F.col(c))
+
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    share = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .checkpoint(eager=True)
-    )
     pages = (
         edges.select(F.col("src").alias("page"))
         .unionByName(edges.select(F.col("dst").alias("page")))
@@ -92,42 +102,57 @@ def page_rank(
     )
     nodes = pages.join(
         out_weight.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), "page", "left"
-    ).select("page", F.col("has_out").isNotNull().alias("has_out"))
+    ).select(real("page").alias("node"), F.col("has_out").isNotNull().alias("has_out"))
     nodes = nodes.checkpoint(eager=True)
     m = nodes.count()
     if m == 0:
-        return nodes.select("page", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / m).alias("rank"))
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for round_no in range(max_rounds):
-        flow = (
-            share.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-            .withColumnRenamed("dst", "page")
+        return nodes.select(F.col("node").alias("page"), F.lit(0.0).alias("rank"))
+    links = edges.join(out_weight, "src").select(
+        real("src").alias("src"), real("dst").alias("dst"), (F.col("weight") / F.col("out_w")).alias("share")
+    )
+    to_sink = nodes.where(~F.col("has_out")).select(F.col("node").alias("src"), sink.alias("dst"), F.lit(1.0).alias("share"))
+    from_sink = nodes.select(sink.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / m).alias("share"))
+    # Shares are hash-partitioned by source like each round's ranks (the
+    # output of a grouping by node), so the join needs no shuffle and every
+    # round shuffles only the inflow.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (
+        links.unionByName(to_sink).unionByName(from_sink).repartition(parts, "src").checkpoint(eager=True)
+    )
+    everyone = nodes.select("node").unionByName(share.sparkSession.range(1).select(sink.alias("node")))
+    present = everyone.select("node", F.lit(0.0).alias("inflow")).checkpoint(eager=True)
+
+    def step(ranks: DataFrame) -> DataFrame:
+        flow = share.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("inflow")
         )
-        base = (1 - damping) / m + damping * dangling / m
-        updated = (
-            ranks.select("page", "has_out", F.col("rank").alias("old"))
-            .join(flow, "page", "left")
-            .select(
-                "page",
-                "has_out",
-                "old",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            )
+        total = flow.unionByName(present).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        value = F.when(F.col("node") == sink, F.col("inflow")).otherwise(
+            F.lit((1 - damping) / m) + F.lit(damping) * F.col("inflow")
         )
-        # The round's convergence figures are gathered while the checkpoint
-        # job writes the new ranks, so each round runs one Spark job.
-        stats = Observation(f"page_rank_{uuid.uuid4().hex}_{round_no}")
-        observed = updated.observe(
-            stats,
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        return total.select("node", value.alias("rank"))
+
+    start = nodes.select("node", F.lit(1.0 / m).alias("rank"))
+    dangling = nodes.where(~F.col("has_out")).count() / m
+    ranks = start.unionByName(share.sparkSession.range(1).select(sink.alias("node"), F.lit(dangling).alias("rank")))
+    ranks = ranks.checkpoint(eager=True)
+    done = 0
+    while done < max_rounds:
+        block = ranks
+        for _ in range(min(rounds_per_job, max_rounds - done)):
+            block = step(block)
+        block = block.checkpoint(eager=True)
+        done += rounds_per_job
+        moved = (
+            block.alias("n")
+            .join(ranks.alias("o"), "node")
+            .where(F.col("node") != sink)
+            .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")))
+            .first()[0]
         )
-        ranks = observed.drop("old").checkpoint(eager=True)
-        figures = stats.get
-        moved, dangling = figures["moved"], figures["dangling"]
+        ranks = block
         if moved is not None and moved <= tolerance:
             break
-    return ranks.select("page", "rank")
+    return ranks.where(F.col("node") != sink).select(
+        F.substring("node", 3, 1 << 30).alias("page"), "rank"
+    )
