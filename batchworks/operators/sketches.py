@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchworks.operators.graph import ensure_checkpoint_dir
+
 
 def _truncate(counts: pd.Series, capacity: int) -> pd.Series:
     """Keep at most ``capacity`` counters: subtract the (capacity+1)-th
@@ -57,7 +59,11 @@ def misra_gries(tokens: DataFrame, token_col: str, capacity: int) -> DataFrame:
     per_task = tokens.select(F.col(token_col).alias("token")).mapInPandas(
         _summarize(capacity), "token string, count long"
     )
-    merged = per_task.groupBy("token").agg(F.sum("count").alias("count"))
+    # The merged summaries (at most ``capacity`` rows per task) are written
+    # once, so the text is read in a single pass although three results
+    # are taken from them.
+    ensure_checkpoint_dir(tokens)
+    merged = per_task.groupBy("token").agg(F.sum("count").alias("count")).checkpoint(eager=True)
     counters = merged.where(F.col("token").isNotNull())
     total = merged.where(F.col("token").isNull()).agg(F.sum("count")).scalar()
     # The merge of summaries is truncated once more to ``capacity`` counters:
