@@ -20,29 +20,35 @@ def running_sum(
     key_col: str,
     order: Sequence[Column],
     value: Column,
-    chunk: Column,
+    chunk: Column | Sequence[Column],
     chunk_nulls_first: bool = True,
     out_col: str = "running_sum",
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` (NULL counted as 0) over the row
     and all rows of the same key before it under ``order``.
 
-    ``chunk`` is an integer expression that never decreases under ``order``
-    (NULL chunks sort first when ``chunk_nulls_first``). Rows equal in every ``order`` column get
+    ``chunk`` is one integer expression, or several compared left to right,
+    that never decreases under ``order`` (NULL parts sort first when
+    ``chunk_nulls_first``). Rows equal in every ``order`` column get
     successive running values in an unspecified order among themselves.
     """
+    parts = [chunk] if isinstance(chunk, Column) else list(chunk)
     v = F.coalesce(value, F.lit(0))
+    flags = [f"__cn{i}" for i in range(len(parts))]
+    values = [f"__c{i}" for i in range(len(parts))]
     base = df.select(
         "*",
         F.coalesce(F.col(key_col).cast("string"), F.lit("")).alias("__k"),
         F.col(key_col).isNull().alias("__kn"),
-        chunk.isNull().alias("__cn"),
-        F.coalesce(chunk.cast("bigint"), F.lit(0)).alias("__c"),
+        *[p.isNull().alias(f) for p, f in zip(parts, flags)],
+        *[F.coalesce(p.cast("bigint"), F.lit(0)).alias(c) for p, c in zip(parts, values)],
         v.alias("__v"),
     )
-    keys = ["__k", "__kn", "__cn", "__c"]
-    # NULL chunks come first: order chunks by (not null-flag, chunk).
-    chunk_order = [F.col("__cn").desc() if chunk_nulls_first else F.col("__cn").asc(), F.col("__c")]
+    keys = ["__k", "__kn", *[x for pair in zip(flags, values) for x in pair]]
+    # Within each part, NULL comes first: order by (not null-flag, value).
+    chunk_order = []
+    for f, c in zip(flags, values):
+        chunk_order += [F.col(f).desc() if chunk_nulls_first else F.col(f).asc(), F.col(c)]
     totals = base.groupBy(*keys).agg(F.sum("__v").alias("__total"))
     w_chunks = (
         Window.partitionBy("__k", "__kn")
