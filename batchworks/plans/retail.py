@@ -236,13 +236,12 @@ def latest_order_per_customer(orders: DataFrame) -> DataFrame:
     )
 
 
-def running_units_per_customer(
-    orders: DataFrame, chunk_days: int = 1, orders_per_chunk: int = 4096
-) -> DataFrame:
+def running_units_per_customer(orders: DataFrame, orders_per_chunk: int = 4096) -> DataFrame:
     """Cumulative units per customer along (order_date NULL first, order_id,
-    product_id NULL first, quantity). Lines are cut into chunks by date (one
-    day by default) and, within a day, by ranges of ``orders_per_chunk``
-    order ids, so even one customer-day is summed in many tasks."""
+    product_id NULL first, quantity). Lines are cut into chunks by date and,
+    within a date, by ranges of ``orders_per_chunk`` order ids (a key that
+    never decreases along that order), so even one customer-day is summed in
+    many tasks."""
     lines = orders.where(F.col("customer_id").isNotNull())
     order = [
         F.asc_nulls_first("order_date"),
@@ -250,10 +249,7 @@ def running_units_per_customer(
         F.asc_nulls_first("product_id"),
         F.asc_nulls_first("quantity"),
     ]
-    chunk = [
-        F.floor(F.unix_date("order_date") / F.lit(chunk_days)),
-        F.floor(F.col("order_id") / F.lit(orders_per_chunk)),
-    ]
+    chunk = [F.unix_date("order_date"), F.floor(F.col("order_id") / F.lit(orders_per_chunk))]
     out = running_sum(lines, "customer_id", order, F.col("quantity").cast("bigint"), chunk, out_col="running_units")
     return out.select("customer_id", "order_date", "order_id", "product_id", "quantity", "running_units")
 

@@ -114,7 +114,7 @@ def test_running_units_matches_brute_force(spark):
         for _ in range(200)
     ]
     df = spark.createDataFrame(rows, ORDERS)
-    got = retail.running_units_per_customer(df, chunk_days=7, orders_per_chunk=4).collect()
+    got = retail.running_units_per_customer(df, orders_per_chunk=4).collect()
     for cust in ["c1", "c2"]:
         mine = [r for r in rows if r[1] == cust]
         key = lambda r: (r[5] is not None, r[5] or d0, r[0], r[2] is not None, r[2] or "", r[3] is not None, r[3] or 0)
