@@ -24,46 +24,78 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(configured)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every vertex with the least initial label of its component.
-
-    ``vertices``: ``id, label`` (the label a vertex starts with, usually its
-    id); ``edges``: ``src, dst`` (undirected). Each round every vertex takes
-    the least label among itself and its neighbours, until no label changes.
-    The per-vertex minimum is a partial aggregation, so a hub vertex is
-    reduced map-side before the shuffle.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the undirected graph ``src, dst``
+    that is not itself the least node of its component.
+
+    Alternates two rewrites of the edge set until it stops changing. Large
+    star links every larger neighbour of a node to the least node next to it;
+    small star does the same for the smaller neighbours and the node itself.
+    The edges end as one star per component, after a number of rounds that
+    grows with the logarithm of the longest path. The least neighbours are
+    partial aggregations written before they are joined back, so adaptive
+    execution can split a hub's edges over many tasks.
     """
-    ensure_checkpoint_dir(vertices)
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+    ensure_checkpoint_dir(edges)
+
+    def with_least(pairs: DataFrame) -> DataFrame:
+        least = pairs.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
+        return pairs.join(least, "node")
+
+    def fingerprint() -> tuple:
+        return (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "other")).alias("h"))
+
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
-        .checkpoint(eager=True)
+        .checkpoint()
     )
-    labels = vertices.groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = (
+            with_least(both)
+            .where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+            .distinct()
+            .checkpoint()
         )
-        best_offer = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best_offer, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        small = with_least(large).select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("node"), F.col("least").alias("other")),
+                    F.struct(F.col("other").alias("node"), F.col("least").alias("other")),
+                )
+            ).alias("link")
         )
-        # The number of changed labels is gathered while the checkpoint job
-        # writes the new labels, so each round runs one Spark job.
-        stats = Observation(f"components_{uuid.uuid4().hex}_{round_no}")
-        labels = (
-            updated.observe(stats, F.count(F.when(F.col("changed"), 1)).alias("changed"))
-            .drop("changed")
-            .checkpoint(eager=True)
+        seen = Observation(f"stars_{uuid.uuid4().hex}")
+        links = (
+            small.select("link.*")
+            .where(F.col("node") != F.col("other"))
+            .distinct()
+            .observe(seen, *fingerprint())
+            .checkpoint()
         )
-        if stats.get["changed"] == 0:
-            break
-    return labels
+        after = (seen.get["n"], seen.get["h"])
+        if after == before or after[0] == 0:
+            return links.withColumnRenamed("other", "root")
+        before = after
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex with the least initial label of its component.
+
+    ``vertices``: ``id, label`` (the label a vertex starts with, usually its
+    id); ``edges``: ``src, dst`` (undirected).
+    """
+    roots = component_roots(edges)
+    labels = vertices.groupBy("id").agg(F.min("label").alias("label"))
+    rooted = labels.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "label", F.coalesce("root", "id").alias("root")
+    ).checkpoint()
+    best = rooted.groupBy("root").agg(F.min("label").alias("label")).checkpoint()
+    return rooted.drop("label").join(best, "root").select("id", "label")
 
 
 def page_rank(
