@@ -6,7 +6,8 @@ both onto places of the cover. So two equal strings of 400 bytes hold equal
 strings of 94 bytes at cover places. Step one names the 94 bytes at the cover
 places only (one in 17) and ranks the names bucket by bucket. Step two names
 400 bytes, but only for suffixes that lead to a repeated cover name, and ranks
-these in the same way. A bucket holds the names of one hash range and is all
+these in the same way. Of texts that are equal as a whole only one takes part
+in step two. A bucket holds the names of one hash range and is all
 that a task keeps in memory.
 """
 
@@ -79,7 +80,19 @@ class Outbox:
 
 def _packed(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-    return doc[first].tobytes(), np.diff(np.append(first, len(doc))).astype(np.uint32).tobytes(), place.tobytes()
+    return doc[first].tobytes(), np.diff(np.append(first, len(doc))).astype(np.uint32).tobytes(), pack_places(place)
+
+
+def pack_places(place: np.ndarray) -> bytes:
+    """Steps from place to place, all lowest bytes first, so that the mostly
+    empty higher bytes shrink to nothing when shuffle files are compressed."""
+    steps = np.diff(place.astype(np.uint32), prepend=np.uint32(0))
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
 
 
 def _repeated(bucket: pa.Table) -> pa.Table:
@@ -95,12 +108,12 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     again = np.zeros(len(name), bool)
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
-    doc, place = np.repeat(read("docs", np.int64), read("counts", np.uint32))[again], read("places", np.uint32)[again]
+    doc, place = np.repeat(read("docs", np.int64), read("counts", np.uint32))[again], np.concatenate([unpack_places(p) for p in bucket["places"].to_pylist()])[again]
     order = np.argsort(doc, kind="stable")
     doc, place = doc[order], place[order]
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
     ends = np.append(first, len(doc))[1:]
-    return pa.table({"doc_id": pa.array(doc[first]), "places": pa.array([place[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
+    return pa.table({"doc_id": pa.array(doc[first]), "places": pa.array([pack_places(np.sort(place[a:b])) for a, b in zip(first, ends, strict=True)], pa.binary())})
 
 
 def _places_by_document(named: DataFrame) -> DataFrame:
@@ -110,7 +123,7 @@ def _places_by_document(named: DataFrame) -> DataFrame:
 
 
 def _joined(column: pa.Array, row: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column[row].as_py() or []), np.uint32).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *[unpack_places(p) for p in column[row].as_py() or []]]).astype(np.int64)
 
 
 def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
@@ -122,6 +135,14 @@ def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndar
     return np.cumsum(steps[:-1]) > 0
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, first``: documents whose whole text another one has too, and
+    the least id among them."""
+    digests = kept(texts.select("doc_id", F.sha2("text", 256).alias("digest")))
+    groups = kept(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    return kept(digests.join(groups, "digest").select("doc_id", "first"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document.
 
@@ -174,15 +195,21 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                         yield from out.send(SENT_NAMES)
         yield from out.send()
 
-    suffixes = texts.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA)
-    starts_of_repeats = kept(_places_by_document(suffixes))
+    copies = _copies(texts.where(F.octet_length("text") >= length))
+    others = copies.where(F.col("doc_id") != F.col("first")).select("doc_id")
+    suffixes = texts.join(repeated.join(others, "doc_id", "left_anti"), "doc_id").mapInArrow(suffix_names, SCHEMA)
+    starts_of_repeats = kept(
+        _places_by_document(suffixes)
+        .join(copies.select("doc_id", F.lit(True).alias("whole")).distinct(), "doc_id", "full")
+        .select("doc_id", "places", "whole")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
                 data, _ = flat_utf8(batch["text"].slice(row, 1))
-                gone = covered(_joined(batch["places"], row), 0, length, len(data))
+                gone = covered(_joined(batch["places"], row), 0, length, len(data)) | bool(batch["whole"][row].as_py())
                 spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
