@@ -48,12 +48,14 @@ def nonblank_or(c: Column | str, default: str) -> Column:
 def parse_strict_time(c: Column | str, fmt: str = CLICK_TIME_FORMAT) -> Column:
     """Timestamp of text that matches ``fmt`` exactly and names a valid time.
 
-    Padding, fractions, zones and impossible dates give NULL instead of an
+    Padding, fractions, zones, years of more than four digits and impossible
+    dates give NULL instead of an
     error, whatever the session's ANSI setting. Typed timestamp columns pass
     through unchanged. The wall time is read in the session time zone, which
     the jobs pin to UTC.
     """
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    value = _col(c)
+    return F.when(value.cast("string").rlike("^[0-9]{4}-"), F.try_to_timestamp(value, F.lit(fmt)))
 
 
 def money(c: Column | str) -> Column:

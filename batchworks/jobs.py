@@ -307,8 +307,8 @@ def click_log_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     under the checkpoint root and returns the table as written."""
     (raw,) = _tables(spark, tables_dir, "user_events")
     folder = new_run_folder(spark, "click_log_to_parquet")
-    load_click_log(raw, f"{folder}/clicks", f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/clicks")
+    load_click_log(raw, f"{folder}/clicks", f"{folder}/quarantine", "all")
+    return spark.read.parquet(f"{folder}/clicks").drop("load")
 
 
 def merge_latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +338,7 @@ def stream_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.user_sessions(spark, *_stream_run(spark, tables_dir, "user_events", "stream_user_sessions"))
+    return sj.user_sessions(spark, *_stream_run(spark, tables_dir, "user_events", "stream_user_sessions"), close_at_end=True)
 
 
 def stream_event_tag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +353,7 @@ def stream_ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"))
+    return sj.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"), close_at_end=True)
 
 
 def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,11 +363,11 @@ def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"))
+    return sj.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"), close_at_end=True)
 
 
 def stream_sliding_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"))
+    return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"), close_at_end=True)
 
 
 # --- further reports ------------------------------------------------------------

@@ -37,29 +37,36 @@ def component_roots(edges: DataFrame) -> DataFrame:
     execution can split a hub's edges over many tasks.
     """
     ensure_checkpoint_dir(edges)
+    spark = edges.sparkSession
+    folder = f"{spark.sparkContext.getCheckpointDir()}/components-{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame) -> DataFrame:
+        # A table read anew carries none of the filters of earlier rounds,
+        # which a checkpoint keeps for the optimizer and which pile up.
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def with_least(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
+        least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")))
         return pairs.join(least, "node")
 
     def fingerprint() -> tuple:
         return (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "other")).alias("h"))
 
-    links = (
+    links = stored(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
         .distinct()
-        .checkpoint()
     )
     before = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = (
+        large = stored(
             with_least(both)
             .where(F.col("other") > F.col("node"))
             .select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
             .distinct()
-            .checkpoint()
         )
         small = with_least(large).select(
             F.explode(
@@ -70,12 +77,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
             ).alias("link")
         )
         seen = Observation(f"stars_{uuid.uuid4().hex}")
-        links = (
+        links = stored(
             small.select("link.*")
             .where(F.col("node") != F.col("other"))
             .distinct()
             .observe(seen, *fingerprint())
-            .checkpoint()
         )
         after = (seen.get["n"], seen.get["h"])
         if after == before or after[0] == 0:

@@ -43,11 +43,14 @@ def well_formed(v: Column, value: Column) -> Column:
 
     Spark's JSON parser stops after the first value, so text after it would
     go unnoticed; wrapped in ``[...]`` the line must also parse as an array of
-    exactly one element, which rejects a second object or trailing text.
+    exactly one element, which rejects a second object or trailing text, and
+    as a field's value with another field behind it, which rejects a closing
+    bracket that would end the array early.
     """
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     braces = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
-    checks = [_absent_or(_kind(v, f"$.{f}"), "STRING") for f in STRING_FIELDS]
+    behind = F.get_json_object(F.concat(F.lit('{"v":'), value, F.lit(',"end":1}')), "$.end") == "1"
+    checks = [behind, *[_absent_or(_kind(v, f"$.{f}"), "STRING") for f in STRING_FIELDS]]
     uid = _kind(v, "$.user_id")
     checks.append(uid.isNull() | uid.isin("VOID", "STRING") | uid.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"))
     checks.append(_absent_or(_kind(v, "$.tags"), "ARRAY<STRING>", "ARRAY<VOID>"))

@@ -22,6 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of ``job_name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/batchworks/{job_name}/{uuid.uuid4().hex}"

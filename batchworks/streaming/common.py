@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from batchworks.sources.tables import TABLE_SCHEMAS
+from batchworks.sources.workspace import path_exists
 
 HEARTBEAT = "__heartbeat"
 
@@ -64,10 +64,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_log")
-        except AnalysisException:
-            return None
+        log = f"{self.path}/_log"
+        return self.spark.read.parquet(log) if path_exists(self.spark, log) else None
 
     def latest_version(self, below: int | None = None) -> int | None:
         log = self._log()
@@ -119,7 +117,10 @@ class Heartbeat:
         self.time_col = time_col
 
     def prepare(self) -> None:
-        """Create the (empty) control folder before the stream starts."""
+        """Create the (empty) control folder before the stream starts. A run
+        whose windows were closed for good cannot take more rows."""
+        if path_exists(self.spark, self.folder) and self.spark.read.schema(self.schema).parquet(self.folder).where(HEARTBEAT).limit(1).count():
+            raise RuntimeError("this run was closed at the end of its input; start a new one")
         self.spark.createDataFrame([], self.schema).write.mode("append").parquet(self.folder)
 
     def stream(self) -> DataFrame:

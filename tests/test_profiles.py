@@ -69,6 +69,23 @@ def test_clusters_chain_transitively(spark):
     assert got == {"u1": ("u1", 4), "u2": ("u1", 4), "u3": ("u1", 4), "u4": ("u1", 4), "u9": ("u9", 1)}
 
 
+def test_a_long_chain_of_users_is_one_cluster(spark):
+    # made-up chain: each user shares one address with the next
+    rows = [(f"u{i:03}", f"e{i + j}", None, None, None, None) for i in range(300) for j in (0, 1)]
+    got = profiles.identity_clusters(spark.createDataFrame(rows, SCHEMA)).select("cluster_id", "cluster_size").distinct().collect()
+    assert [tuple(r) for r in got] == [("u000", 300)]
+
+
+def test_merge_takes_rows_that_arrive_late(spark, scratch_dir):
+    from batchworks.plans.loads import ProfileMerge
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    merge = ProfileMerge(spark, f"{scratch_dir}/late")
+    merge.run(df.limit(len(ROWS) // 2), batches_per_version=9)
+    merge.run(df, batches_per_version=9)
+    assert sorted(map(tuple, merge.table().collect()), key=repr) == sorted(map(tuple, profiles.latest_profiles(df).collect()), key=repr)
+
+
 def test_merge_batches_equal_latest(spark, scratch_dir):
     from batchworks.plans.loads import ProfileMerge
 
