@@ -24,22 +24,26 @@ def grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def align(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+def align(pattern: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int] | None:
     """Fewest edits that turn ``pattern`` into some part of ``text``, and where
-    that part ends. Only diagonals that stay inside ``text`` are computed, so
-    ``text`` should be hardly longer than the pattern."""
+    that part ends; None as soon as more than ``budget`` are needed. Only
+    diagonals that stay inside ``text`` are computed, so ``text`` should be
+    hardly longer than the pattern."""
     band = max(len(text) - len(pattern), 0) + 1
+    far = len(pattern) + band + 1
     padded = np.concatenate([text, np.zeros(band + len(pattern), np.uint8)])
-    slope = np.arange(band + 1)
+    slope = np.arange(band)
     row = np.zeros(band + 1, np.int64)
-    row[-1] = len(pattern) + 1
-    for i, byte in enumerate(pattern):
-        here = np.append(row[:-1] + (padded[i : i + band] != byte), len(pattern) + 1 + i)
-        here[:-1] = np.minimum(here[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(here - slope) + slope
-        row[-1] = len(pattern) + 1 + i
+    row[-1] = far
+    for i, byte in enumerate(pattern.tolist()):
+        here = np.minimum(row[:-1] + (padded[i : i + band] != byte), row[1:] + 1)
+        here -= slope
+        np.minimum.accumulate(here, out=row[:-1])
+        row[:-1] += slope
+        if i % 8 == 7 and row.min() > budget:
+            return None
     best = int(row[:-1].argmin())
-    return int(row[best]), min(best + len(pattern), len(text))
+    return (int(row[best]), min(best + len(pattern), len(text))) if row[best] <= budget else None
 
 
 @dataclass
@@ -127,10 +131,16 @@ class PassageIndex:
             if exact >= 0:
                 edits, start, end = 0, low + exact, low + exact + len(passage)
             else:
-                edits, stop = align(passage, region)
-                if edits > budget:
+                # Zero bytes match nothing; around the region they let an
+                # alignment leave out the passage's first or last bytes.
+                room = 2 * budget
+                padded = np.pad(region, room)
+                forward = align(passage, padded, budget)
+                if forward is None:
                     continue
-                _, back = align(passage[::-1], region[:stop][::-1])
-                start, end = low + stop - back, low + stop
+                edits, stop = forward
+                back = align(passage[::-1], padded[max(0, stop - len(passage) - budget) : stop][::-1], budget)
+                start = max(low, low + stop - room - (back[1] if back else len(passage)))
+                end = min(high, low + stop - room)
             found.setdefault((row_, number, end), Match(row_, number, start - int(starts[row_]), end - int(starts[row_]), edits))
         return list(found.values())
