@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchworks.llm.textbytes import flat_utf8, row_groups
+from batchworks.llm.textbytes import flat_utf8, hashed_sample, row_groups
 
 BUCKETS = 1 << 13
 #: Texts per language that are trained on, and the longest of them.
@@ -96,12 +96,9 @@ def train(texts: list[bytes], languages: list[str], rounds: int = 250) -> Langua
 
 
 def language_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[bytes], list[str]]:
-    """Up to ``rows`` texts of every language in ``lang``, chosen by the hash of
-    their id."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    names = [r[0] for r in known.select("lang").distinct().collect()]
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    found = [r for n in sorted(names) for r in known.where(F.col("lang") == n).orderBy(*order).limit(rows).select("text", "lang").collect()]
+    """About ``rows`` texts of every language in ``lang``."""
+    known = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES)).select("doc_id", "text", "lang")
+    found = sorted(hashed_sample(known, "lang", rows).collect(), key=lambda r: r["doc_id"])
     return [r["text"].encode() for r in found], [r["lang"] for r in found]
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,3 +66,15 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, group: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each value of ``group`` (all, if it has fewer),
+    chosen by the hash of ``doc_id`` while the table is read. ``group`` must
+    have few values."""
+    counts = df.groupBy(group).count().collect()
+    point = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = F.lit(False)
+    for value, count in counts:
+        chosen = chosen | ((F.col(group) == F.lit(value)) & (point < int((1 << 30) * min(1.0, rows / count))))
+    return df.where(chosen)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchworks.llm.textbytes import flat_utf8, row_groups
+from batchworks.llm.textbytes import flat_utf8, hashed_sample, row_groups
 from batchworks.llm.words import WordNumbers, frequent_words
 
 SIZE, FILTERS, WIDTHS = 12, 8, (1, 2, 3)
@@ -156,14 +156,12 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[bytes], np.ndarray, list[str]]:
-    """Up to ``rows`` labelled texts of each label, chosen by the hash of their
-    id. ``docs`` needs ``doc_id, text, lang``, ``labels`` ``doc_id, toxic``."""
-    known = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "lang").join(
-        labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"
-    )
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    found = [r for label in (0, 1) for r in known.where(F.col("toxic") == label).orderBy(*order).limit(rows).collect()]
-    found.sort(key=lambda r: r["doc_id"])
+    """About ``rows`` labelled texts of each label. ``docs`` needs ``doc_id,
+    text, lang``, ``labels`` ``doc_id, toxic``. The chosen labels, whose number
+    ``rows`` bounds, are sent to where the texts are."""
+    chosen = hashed_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "toxic", rows)
+    texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "lang")
+    found = sorted(texts.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: r["doc_id"])
     return [r["text"].encode() for r in found], np.array([r["toxic"] for r in found], np.int64), [r["lang"] or "" for r in found]
 
 
