@@ -3,12 +3,18 @@
 The suffixes that can start a repeat are found with a difference cover: of any
 two places in any two texts, some shift shorter than the cover's period takes
 both onto places of the cover. So two equal strings of 400 bytes hold equal
-strings of 94 bytes at cover places. Step one names the 94 bytes at the cover
-places only (one in 17) and ranks the names bucket by bucket. Step two names
-400 bytes, but only for suffixes that lead to a repeated cover name, and ranks
-these in the same way. Of texts that are equal as a whole only one takes part
-in step two. A bucket holds the names of one hash range and is all
-that a task keeps in memory.
+strings of 268 bytes at cover places. Step one ranks the cover places (one in
+11) by names of these 268 bytes. Step two names the 400 bytes of suffixes that
+lead to a repeated cover name, and ranks these in the same way.
+
+Copies share long strings, which need no look at every suffix: step one also
+names 532 bytes at the start of each period. If they occur again, 133 suffixes
+are repeats, and only the first of their copies, in order of document and
+place, takes part in step two.
+
+A bucket holds the names of one hash range and is all that a task keeps in
+memory. Names that meet before they are sent are reduced to the first of them,
+so a passage in very many documents does not fill its bucket.
 """
 
 from __future__ import annotations
@@ -17,17 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchworks.llm.textbytes import flat_utf8, kept, row_groups
+from batchworks.llm.textbytes import flat_utf8, kept, row_groups, written
 
 #: Every difference of two places modulo PERIOD occurs between two of these.
-COVER = np.array([0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262])
-PERIOD = 307
+COVER = np.array([0, 1, 3, 17, 21, 58, 65, 73, 100, 105, 111, 124])
+PERIOD = 133
 #: Names sorted by one task at a time, and names sent off together.
-BUCKET_NAMES, SENT_NAMES = 3_000_000, 2_000_000
-SCHEMA = "bucket int, docs binary, counts binary, places binary, names binary"
+BUCKET_NAMES, SENT_NAMES = 1_000_000, 2_000_000
+SCHEMA = "bucket int, docs binary, counts binary, places binary, names binary, known binary"
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -51,9 +58,27 @@ def string_names(data: np.ndarray, length: int, places: np.ndarray | None = None
     return _mix(names[: len(names) - (length - width)], names[length - width :])
 
 
+def ranked(doc: np.ndarray, place: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, whether its name occurs again, and whether it does so
+    at an earlier place, by document and place."""
+    order = np.argsort(name)
+    same = name[order][1:] == name[order][:-1]
+    again, later = np.zeros(len(name), bool), np.zeros(len(name), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    own = np.flatnonzero(again)
+    own = own[np.lexsort((place[own], doc[own], name[own]))]
+    new = np.append(True, name[own][1:] != name[own][:-1])[: len(own)]
+    first = own[new][np.cumsum(new) - 1]
+    later[own] = (doc[own] != doc[first]) | (place[own] != place[first])
+    return again, later
+
+
 class Outbox:
     """Names on their way to their buckets, with the document and the place of
-    each. Documents are listed once for each batch and bucket."""
+    each. Documents are listed once for each batch and bucket. Of equal names
+    only the first is sent, marked as known to occur again; the places of the
+    others follow without names."""
 
     def __init__(self, buckets: int) -> None:
         self.buckets = buckets
@@ -69,13 +94,20 @@ class Outbox:
             return
         doc, place, name = (np.concatenate(x) for x in zip(*self.waiting, strict=True))
         self.waiting, self.size = [], 0
+        known, settled = ranked(doc, place, name)
+        rows = []
+        if settled.any():
+            rows.append((int(name[0] % np.uint64(self.buckets)), *_packed(doc[settled], place[settled]), b"", b""))
+        doc, place, name, known = doc[~settled], place[~settled], name[~settled], known[~settled]
         bucket = (name % np.uint64(self.buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        doc, place, name, bucket = doc[order], place[order], name[order], bucket[order]
+        doc, place, name, known, bucket = doc[order], place[order], name[order], known[order], bucket[order]
         edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-        rows = [(int(bucket[a]), *_packed(doc[a:b], place[a:b]), name[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["bucket", "docs", "counts", "places", "names"])
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            rows.append((int(bucket[a]), *_packed(doc[a:b], place[a:b]), name[a:b].tobytes(), known[a:b].tobytes()))
+        kinds = [pa.int32(), *[pa.binary()] * 5]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "counts", "places", "names", "known"])
 
 
 def _packed(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -96,51 +128,68 @@ def unpack_places(packed: bytes) -> np.ndarray:
 
 
 def _repeated(bucket: pa.Table) -> pa.Table:
-    """Sort one bucket and keep the places whose name is not alone in it, as
-    ``doc_id, places``."""
-
-    def read(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-
-    name = read("names", np.uint64)
-    order = np.argsort(name)
-    same = name[order][1:] == name[order][:-1]
-    again = np.zeros(len(name), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
-    doc, place = np.repeat(read("docs", np.int64), read("counts", np.uint32))[again], np.concatenate([unpack_places(p) for p in bucket["places"].to_pylist()])[again]
-    order = np.argsort(doc, kind="stable")
-    doc, place = doc[order], place[order]
-    first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    ends = np.append(first, len(doc))[1:]
-    return pa.table({"doc_id": pa.array(doc[first]), "places": pa.array([pack_places(np.sort(place[a:b])) for a, b in zip(first, ends, strict=True)], pa.binary())})
+    """Rank one bucket and keep the places whose name occurs again, as
+    ``doc_id, first, later``: the first place of each name, and the others."""
+
+    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        docs, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), k) for c, k in (("docs", np.int64), ("counts", np.uint32)))
+        return np.repeat(docs, counts), np.concatenate([np.zeros(0, np.uint32), *[unpack_places(p) for p in rows["places"].to_pylist()]])
+
+    named = pc.greater(pc.binary_length(bucket["names"]), 0)
+    settled_doc, settled_place = read(bucket.filter(pc.invert(named)))
+    bucket = bucket.filter(named)
+    doc, place = read(bucket)
+    again, later = ranked(doc, place, np.frombuffer(b"".join(bucket["names"].to_pylist()), np.uint64))
+    again |= np.frombuffer(b"".join(bucket["known"].to_pylist()), bool)
+    doc = np.concatenate([doc[again], settled_doc])
+    place = np.concatenate([place[again], settled_place])
+    later = np.concatenate([later[again], np.ones(len(settled_doc), bool)])
+    order = np.lexsort((place, doc))
+    doc, place, later = doc[order], place[order], later[order]
+    edges = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])), len(doc)) if len(doc) else np.zeros(1, np.int64)
+    pieces = [(place[a:b], later[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table(
+        {
+            "doc_id": pa.array(doc[edges[:-1]], pa.int64()),
+            "first": pa.array([pack_places(p[~o]) for p, o in pieces], pa.binary()),
+            "later": pa.array([pack_places(p[o]) for p, o in pieces], pa.binary()),
+        }
+    )
 
 
 def _places_by_document(named: DataFrame) -> DataFrame:
-    """``doc_id, places``: the repeated places of each document that has any."""
-    found = named.groupBy("bucket").applyInArrow(_repeated, "doc_id long, places binary")
-    return found.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    """``doc_id, first, later, size``: the repeated places of each document
+    that has any, and the bytes that they take."""
+    found = named.groupBy("bucket").applyInArrow(_repeated, "doc_id long, first binary, later binary")
+    return found.groupBy("doc_id").agg(
+        F.collect_list("first").alias("first"),
+        F.collect_list("later").alias("later"),
+        F.sum(F.octet_length("first") + F.octet_length("later")).alias("size"),
+    )
 
 
-def _joined(column: pa.Array, row: int) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *[unpack_places(p) for p in column[row].as_py() or []]]).astype(np.int64)
+def _joined(batch: pa.RecordBatch, row: int, *columns: str) -> np.ndarray:
+    packed = [p for c in columns for p in batch[c][row].as_py() or []]
+    return np.concatenate([np.zeros(0, np.int64), *[unpack_places(p) for p in packed]]).astype(np.int64)
 
 
 def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
     """Which of ``length`` places lie from ``before`` ahead of one of ``places``
     to ``after`` behind it, the end excluded."""
     steps = np.zeros(length + 1, np.int64)
-    np.add.at(steps, np.maximum(places - before, 0), 1)
+    np.add.at(steps, np.minimum(np.maximum(places - before, 0), length), 1)
     np.add.at(steps, np.minimum(places + after, length), -1)
     return np.cumsum(steps[:-1]) > 0
 
 
-def _copies(texts: DataFrame) -> DataFrame:
-    """``doc_id, first``: documents whose whole text another one has too, and
-    the least id among them."""
-    digests = kept(texts.select("doc_id", F.sha2("text", 256).alias("digest")))
-    groups = kept(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    return kept(digests.join(groups, "digest").select("doc_id", "first"))
+def merged_runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rows of start and end for the union of ranges; ranges that touch are one."""
+    if len(starts) == 0:
+        return np.zeros((0, 2), np.int64)
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    new = np.append(True, starts[1:] > reach[:-1])
+    return np.stack([starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]], axis=1)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -156,52 +205,67 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < PERIOD + 31:
         raise ValueError(f"length must be at least {PERIOD + 31}")
-    short = length - PERIOD + 1
+    short, long = length - PERIOD + 1, length + PERIOD - 1
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cover_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = Outbox(buckets)
+        """Names of the shorter string at every cover place, and of the longer
+        one at the start of every period. A place is sent as twice its number,
+        plus one for the longer string."""
+        out = Outbox(cover_buckets)
         for batch in batches:
             data, starts = flat_utf8(batch["text"])
             ids = batch["doc_id"].to_numpy()
             for first, last in row_groups(starts, 1 << 18):
                 sizes = np.diff(starts[first : last + 1])
-                long = np.flatnonzero(sizes >= length)
-                if len(long):
-                    grid = (np.arange(0, int(sizes.max()), PERIOD)[:, None] + COVER).ravel()
-                    room = np.searchsorted(grid, sizes[long] - short, "right")
-                    place = grid[np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)]
-                    own = np.repeat(long, room)
-                    names = string_names(data[starts[first] : starts[last]], short, place + (starts[first + own] - starts[first]))
-                    out.add(ids[first + own], place, names)
+                periods = np.arange(0, int(sizes.max()), PERIOD)
+                for level, (width, grid) in enumerate([(short, (periods[:, None] + COVER).ravel()), (long, periods)]):
+                    able = np.flatnonzero(sizes >= max(width, length))
+                    if len(able):
+                        room = np.searchsorted(grid, sizes[able] - width, "right")
+                        place = grid[np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)]
+                        own = np.repeat(able, room)
+                        names = string_names(data[starts[first] : starts[last]], width, place + (starts[first + own] - starts[first]))
+                        out.add(ids[first + own], place * 2 + level, names)
             yield from out.send(SENT_NAMES)
         yield from out.send()
 
-    buckets = max(least, total * len(COVER) // PERIOD // BUCKET_NAMES + 1)
+    cover_buckets = total * (len(COVER) + 1) // PERIOD // BUCKET_NAMES + 1
     repeated = kept(_places_by_document(texts.mapInArrow(cover_names, SCHEMA)))
 
     def suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = Outbox(buckets)
+        out = Outbox(suffix_buckets)
         for batch in batches:
             ids, text = batch["doc_id"].to_numpy(), batch["text"]
             for row in range(batch.num_rows):
                 data, _ = flat_utf8(text.slice(row, 1))
                 if len(data) >= length:
-                    able = np.flatnonzero(covered(_joined(batch["places"], row), PERIOD - 1, 1, len(data) - length + 1))
+                    room, later = len(data) - length + 1, _joined(batch, row, "later")
+                    likely = covered(_joined(batch, row, "first", "later") >> 1, PERIOD - 1, 1, room)
+                    able = np.flatnonzero(likely & ~covered(later[later & 1 == 1] >> 1, 0, PERIOD, room))
                     if len(able):
                         out.add(np.full(len(able), ids[row]), able, string_names(data, length)[able])
                         yield from out.send(SENT_NAMES)
         yield from out.send()
 
-    copies = _copies(texts.where(F.octet_length("text") >= length))
-    others = copies.where(F.col("doc_id") != F.col("first")).select("doc_id")
-    suffixes = texts.join(repeated.join(others, "doc_id", "left_anti"), "doc_id").mapInArrow(suffix_names, SCHEMA)
-    starts_of_repeats = kept(
-        _places_by_document(suffixes)
-        .join(copies.select("doc_id", F.lit(True).alias("whole")).distinct(), "doc_id", "full")
-        .select("doc_id", "places", "whole")
+    # A place takes four bytes and stands for up to PERIOD / len(COVER) suffixes.
+    suffix_buckets = (repeated.agg(F.sum("size")).first()[0] or 0) // 4 * PERIOD // len(COVER) // BUCKET_NAMES + 1
+    suffixes = _places_by_document(texts.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA))
+
+    def removed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = []
+            for row in range(batch.num_rows):
+                cover, suffix = _joined(batch, row, "first", "later"), _joined(batch, row, "suffix_first", "suffix_later")
+                cover = cover[cover & 1 == 1] >> 1
+                runs.append(merged_runs(np.append(cover, suffix), np.append(cover + long, suffix + length)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, pa.binary())], ["doc_id", "runs"])
+
+    removed = written(
+        repeated.join(suffixes.select("doc_id", F.col("first").alias("suffix_first"), F.col("later").alias("suffix_later")), "doc_id", "left")
+        .mapInArrow(removed_runs, "doc_id long, runs binary")
+        .where(F.octet_length("runs") > 0)
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,13 +273,14 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             rows = []
             for row in range(batch.num_rows):
                 data, _ = flat_utf8(batch["text"].slice(row, 1))
-                gone = covered(_joined(batch["places"], row), 0, length, len(data)) | bool(batch["whole"][row].as_py())
-                spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+                runs = np.frombuffer(batch["runs"][row].as_py() or b"", np.int64).reshape(-1, 2)
+                edges = [0, *runs.ravel().tolist(), len(data)]
+                left = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True))
+                rows.append((len(data), len(data) - len(left), len(runs), left))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(starts_of_repeats, "doc_id", "left").mapInArrow(
+    return texts.join(removed, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

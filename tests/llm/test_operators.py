@@ -35,8 +35,10 @@ def prose(rng, words):
 def texts():
     rng = random.Random(5)
     out = [None, "", " ", "word", "é😀", "x" * 50_000, *[prose(rng, rng.randrange(3, 200)) for _ in range(60)]]
-    shared = prose(rng, 120)
-    return [*out, *[prose(rng, 30) + shared + prose(rng, 30) for _ in range(5)], *out[10:14], out[20] + " end"]
+    shared, chapter = prose(rng, 120), prose(rng, 700)
+    out += [prose(rng, 30) + shared + prose(rng, 30) for _ in range(5)]
+    out += [prose(rng, 10 + i) + chapter[i * 300 :] + prose(rng, i) for i in range(5)]
+    return [*out, chapter, chapter + chapter, chapter[450:1000], *out[10:14], out[20] + " end"]
 
 
 def test_top_k_equals_brute_force(spark):
