@@ -74,6 +74,13 @@ def ranked(doc: np.ndarray, place: np.ndarray, name: np.ndarray) -> tuple[np.nda
     return again, later
 
 
+def shortened(names: np.ndarray, buckets: int) -> np.ndarray:
+    """Names with only 40 bits besides their bucket. They are enough where a
+    chance match costs a second look and nothing else."""
+    buckets = np.uint64(buckets)
+    return names // buckets % np.uint64(1 << 40) * buckets + names % buckets
+
+
 class Outbox:
     """Names on their way to their buckets, with the document and the place of
     each. Documents are listed once for each batch and bucket. Of equal names
@@ -104,7 +111,7 @@ class Outbox:
         doc, place, name, known, bucket = doc[order], place[order], name[order], known[order], bucket[order]
         edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            rows.append((int(bucket[a]), *_packed(doc[a:b], place[a:b]), name[a:b].tobytes(), known[a:b].tobytes()))
+            rows.append((int(bucket[a]), *_packed(doc[a:b], place[a:b]), pack_planes(name[a:b] // np.uint64(self.buckets)), known[a:b].tobytes()))
         kinds = [pa.int32(), *[pa.binary()] * 5]
         columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "counts", "places", "names", "known"])
@@ -115,16 +122,23 @@ def _packed(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
     return doc[first].tobytes(), np.diff(np.append(first, len(doc))).astype(np.uint32).tobytes(), pack_places(place)
 
 
+def pack_planes(values: np.ndarray) -> bytes:
+    """All lowest bytes first, so that mostly empty higher bytes shrink to
+    nothing when shuffle files are compressed."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_planes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def pack_places(place: np.ndarray) -> bytes:
-    """Steps from place to place, all lowest bytes first, so that the mostly
-    empty higher bytes shrink to nothing when shuffle files are compressed."""
-    steps = np.diff(place.astype(np.uint32), prepend=np.uint32(0))
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pack_planes(np.diff(place.astype(np.uint32), prepend=np.uint32(0)))
 
 
 def unpack_places(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-    return np.cumsum(steps, dtype=np.uint32)
+    return np.cumsum(unpack_planes(packed, np.uint32), dtype=np.uint32)
 
 
 def _repeated(bucket: pa.Table) -> pa.Table:
@@ -139,7 +153,8 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     settled_doc, settled_place = read(bucket.filter(pc.invert(named)))
     bucket = bucket.filter(named)
     doc, place = read(bucket)
-    again, later = ranked(doc, place, np.frombuffer(b"".join(bucket["names"].to_pylist()), np.uint64))
+    names = [np.zeros(0, np.uint64), *[unpack_planes(n, np.uint64) for n in bucket["names"].to_pylist()]]
+    again, later = ranked(doc, place, np.concatenate(names))
     again |= np.frombuffer(b"".join(bucket["known"].to_pylist()), bool)
     doc = np.concatenate([doc[again], settled_doc])
     place = np.concatenate([place[again], settled_place])
@@ -227,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                         place = grid[np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)]
                         own = np.repeat(able, room)
                         names = string_names(data[starts[first] : starts[last]], width, place + (starts[first + own] - starts[first]))
-                        out.add(ids[first + own], place * 2 + level, names)
+                        out.add(ids[first + own], place * 2 + level, names if level else shortened(names, cover_buckets))
             yield from out.send(SENT_NAMES)
         yield from out.send()
 
@@ -251,7 +266,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     # A place takes four bytes and stands for up to PERIOD / len(COVER) suffixes.
     suffix_buckets = (repeated.agg(F.sum("size")).first()[0] or 0) // 4 * PERIOD // len(COVER) // BUCKET_NAMES + 1
-    suffixes = _places_by_document(texts.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA))
+    # The ids alone are often small enough for Spark to filter texts before it shuffles them.
+    concerned = texts.join(written(repeated.select("doc_id")), "doc_id", "left_semi")
+    suffixes = _places_by_document(concerned.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA))
 
     def removed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
