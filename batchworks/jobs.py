@@ -50,6 +50,10 @@ def file_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.file_text_stats(*_tables(spark, tables_dir, "text_lines"))
 
 
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.word_index(*_tables(spark, tables_dir, "text_lines"))
+
+
 def repeated_lines_across_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.repeated_lines_across_files(*_tables(spark, tables_dir, "text_lines"))
 
@@ -102,6 +106,10 @@ def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.customer_spend(*_star(spark, tables_dir))
 
 
+def discount_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.discount_report(*_tables(spark, tables_dir, "retail_orders", "product_catalog"))
+
+
 def orders_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.orders_with_customers(*_tables(spark, tables_dir, "retail_orders", "shop_customers"))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchworks.functions.cleanse import line_amount, money_round
+from batchworks.functions.cleanse import line_amount, money, money_round
 from batchworks.operators.latest import latest_per_key
 from batchworks.operators.ranking import top_k_per_group
 from batchworks.operators.scan import running_sum
@@ -86,6 +86,40 @@ def customer_spend(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
+def discount_report(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: lines, revenue at list price, revenue at the prices paid,
+    and the difference. Lines without a listed product or without a quantity
+    or price are left out; a product listed twice counts its lines twice.
+    Lines are summed per product before the join, so a best-seller is one row
+    there. Only final sums are rounded."""
+    sold = (
+        orders.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.col("quantity").cast("bigint")).alias("units"),
+            F.sum(line_amount("quantity", "unit_price")).alias("paid"),
+        )
+    )
+    listed = products.where(F.col("base_price").isNotNull()).select("product_id", "category", "base_price")
+    sums = (
+        sold.join(listed, "product_id")
+        .groupBy(F.coalesce("category", "product_id").alias("category"))
+        .agg(
+            F.sum("n").alias("order_lines"),
+            F.round(F.sum(F.col("units").cast("decimal(18,0)") * money("base_price")), 2).alias("list_revenue"),
+            F.round(F.sum("paid"), 2).alias("revenue"),
+        )
+    )
+    return sums.select(
+        "category",
+        "order_lines",
+        F.col("list_revenue").cast("double"),
+        F.col("revenue").cast("double"),
+        (F.col("list_revenue") - F.col("revenue")).cast("double").alias("discount"),
+    )
+
+
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order line once per matching customer row, or once with NULL
     customer attributes."""
@@ -306,6 +340,18 @@ SELECT region, segment, category, CAST(round(sum(line_revenue), 2) AS DOUBLE) AS
 FROM ({ENRICHED_LINES_SQL}) GROUP BY 1, 2, 3
 """
 
+DISCOUNT_REPORT_SQL = """
+SELECT category, order_lines, CAST(list_revenue AS DOUBLE) AS list_revenue, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(list_revenue - revenue AS DOUBLE) AS discount
+FROM (
+  SELECT coalesce(p.category, p.product_id) AS category, count(*) AS order_lines,
+         round(sum(o.quantity * CAST(p.base_price AS DECIMAL(18, 6))), 2) AS list_revenue,
+         round(sum(o.quantity * CAST(o.unit_price AS DECIMAL(18, 6))), 2) AS revenue
+  FROM retail_orders o JOIN product_catalog p ON o.product_id = p.product_id
+  WHERE o.quantity IS NOT NULL AND o.unit_price IS NOT NULL AND p.base_price IS NOT NULL
+  GROUP BY 1)
+"""
+
 ORDERS_WITH_CUSTOMERS_SQL = """
 SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.unit_price, o.order_date,
        c.customer_name, c.region, c.segment

@@ -68,6 +68,19 @@ def file_text_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """Search index: ``word, file_name, occurrences, lines`` for every word of
+    every file, with the ascending numbers of the lines that it stands on.
+    Words are counted per line first, so a common word is reduced before its
+    line numbers are collected."""
+    words = lines.select("file_name", "line_no", F.explode(word_tokens("value")).alias("word"))
+    per_line = words.groupBy("word", "file_name", "line_no").agg(F.count("*").alias("n"))
+    return per_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("occurrences"),
+        F.array_sort(F.collect_list("line_no")).alias("lines"),
+    )
+
+
 def repeated_lines_across_files(lines: DataFrame) -> DataFrame:
     """Normalized lines (trimmed, lower-cased, non-empty) found in two or more
     files: ``line, files, occurrences``."""
@@ -170,6 +183,14 @@ SELECT file_name,
 FROM text_lines GROUP BY file_name
 """
 
+WORD_INDEX_SQL = r"""
+SELECT word, file_name, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT file_name, line_no,
+             unnest(regexp_split_to_array(lower(replace(value, 'İ', 'i' || chr(775))), '[^A-Za-z0-9_]+')) AS word
+      FROM text_lines WHERE value IS NOT NULL)
+WHERE word <> '' GROUP BY word, file_name
+"""
+
 REPEATED_LINES_ACROSS_FILES_SQL = r"""
 SELECT lower(replace(trim(value, ' '), 'İ', 'i' || chr(775))) AS line, count(DISTINCT file_name) AS files, count(*) AS occurrences
 FROM text_lines

@@ -56,3 +56,9 @@ def test_heavy_hitters_bounds(spark):
     n = len(words)
     assert set(res) == {"the", "of"}
     assert abs(res["the"][0] - 500) <= 0.0001 * n and res["the"][1] == n
+
+
+def test_word_index(spark):
+    df = lines(spark, ["b a, A", None, "a", "  ", "a b"], ["x", "x", "x", "y", "y"])
+    got = {(r.word, r.file_name): (r.occurrences, r.lines) for r in text.word_index(df).collect()}
+    assert got == {("a", "x"): (3, [0, 2]), ("b", "x"): (1, [0]), ("a", "y"): (1, [4]), ("b", "y"): (1, [4])}
