@@ -8,9 +8,10 @@ strings of 268 bytes at cover places. Step one ranks the cover places (one in
 lead to a repeated cover name, and ranks these in the same way.
 
 Copies share long strings, which need no look at every suffix: step one also
-names 532 bytes at the start of each period. If they occur again, 133 suffixes
-are repeats, and only the first of their copies, in order of document and
-place, takes part in step two.
+names 532 bytes at anchors, places that the bytes around them choose, so that a
+shared passage has the same ones wherever it stands. If such a string occurs
+again, 133 suffixes are repeats, and only the first of their copies, in order
+of document and place, takes part in step two.
 
 A bucket holds the names of one hash range and is all that a task keeps in
 memory. Names that meet before they are sent are reduced to the first of them,
@@ -46,16 +47,41 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
-def string_names(data: np.ndarray, length: int, places: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit name of the ``length`` bytes from each place on (or from the
-    given places). Names of twice the length are made from two names, and the
-    last step joins two that overlap."""
-    names, width = data.astype(np.uint64) + np.uint64(1), 1
-    while width * 2 <= length:
-        names, width = _mix(names[:-width], names[width:]), width * 2
-    if places is not None:
-        return _mix(names[places], names[places + length - width])
-    return _mix(names[: len(names) - (length - width)], names[length - width :])
+def block_names(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit name of the ``width`` bytes, a power of two from 8, at each
+    place. Eight bytes name themselves; longer names are made from two."""
+    names = np.ndarray((max(len(data) - 7, 0),), "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+    half = 8
+    while half < width:
+        names, half = _mix(names[:-half], names[half:]), half * 2
+    return names
+
+
+def string_names(blocks: np.ndarray, width: int, length: int, places: np.ndarray) -> np.ndarray:
+    """Names of the ``length`` bytes from the given places on, made from
+    names of ``width`` bytes; the last of these overlaps the one before."""
+    names = blocks[places]
+    for step in [*range(width, length - width, width), length - width]:
+        names = _mix(names, blocks[places + step])
+    return names
+
+
+def anchors(data: np.ndarray, span: int) -> np.ndarray:
+    """Places chosen by the bytes around them, at least one in every ``span``
+    places: those whose 16 bytes have the least name of some ``span`` in a row.
+    Equal passages have the same ones, wherever they stand."""
+    values = block_names(data, 16).astype(np.uint32)
+    if len(values) < span:
+        return np.zeros(0, np.int64)
+
+    def sliding(pick: np.ufunc, row: np.ndarray) -> np.ndarray:
+        width = 1
+        while width * 2 <= span:
+            row, width = pick(row[:-width], row[width:]), width * 2
+        return pick(row[: len(row) - (span - width)], row[span - width :])
+
+    least = np.pad(sliding(np.minimum, values), span - 1)
+    return np.flatnonzero(sliding(np.maximum, least) == values)
 
 
 def ranked(doc: np.ndarray, place: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,32 +247,39 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     if length < PERIOD + 31:
         raise ValueError(f"length must be at least {PERIOD + 31}")
     short, long = length - PERIOD + 1, length + PERIOD - 1
+    width = 1 << (short.bit_length() - 1)
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def cover_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Names of the shorter string at every cover place, and of the longer
-        one at the start of every period. A place is sent as twice its number,
-        plus one for the longer string."""
+        one at every anchor. A place is sent as twice its number, plus one for
+        the longer string."""
         out = Outbox(cover_buckets)
         for batch in batches:
             data, starts = flat_utf8(batch["text"])
             ids = batch["doc_id"].to_numpy()
             for first, last in row_groups(starts, 1 << 18):
-                sizes = np.diff(starts[first : last + 1])
-                periods = np.arange(0, int(sizes.max()), PERIOD)
-                for level, (width, grid) in enumerate([(short, (periods[:, None] + COVER).ravel()), (long, periods)]):
-                    able = np.flatnonzero(sizes >= max(width, length))
-                    if len(able):
-                        room = np.searchsorted(grid, sizes[able] - width, "right")
-                        place = grid[np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)]
-                        own = np.repeat(able, room)
-                        names = string_names(data[starts[first] : starts[last]], width, place + (starts[first + own] - starts[first]))
-                        out.add(ids[first + own], place * 2 + level, names if level else shortened(names, cover_buckets))
+                edges = starts[first : last + 1] - starts[first]
+                part, sizes = data[starts[first] : starts[last]], np.diff(edges)
+                if sizes.max() < length:
+                    continue
+                blocks = block_names(part, width)
+                grid = (np.arange(0, int(sizes.max()), PERIOD)[:, None] + COVER).ravel()
+                room = np.where(sizes >= length, np.searchsorted(grid, sizes - short, "right"), 0)
+                row = np.repeat(np.arange(len(sizes)), room)
+                place = grid[np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)]
+                names = string_names(blocks, width, short, place + edges[row])
+                out.add(ids[first + row], place * 2, shortened(names, cover_buckets))
+                chosen = anchors(part, PERIOD)
+                row = np.searchsorted(edges, chosen, "right") - 1
+                fits = chosen + long <= edges[row + 1]
+                chosen, row = chosen[fits], row[fits]
+                out.add(ids[first + row], (chosen - edges[row]) * 2 + 1, string_names(blocks, width, long, chosen))
             yield from out.send(SENT_NAMES)
         yield from out.send()
 
-    cover_buckets = total * (len(COVER) + 1) // PERIOD // BUCKET_NAMES + 1
+    cover_buckets = total * (len(COVER) + 2) // PERIOD // BUCKET_NAMES + 1
     repeated = kept(_places_by_document(texts.mapInArrow(cover_names, SCHEMA)))
 
     def suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +293,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     likely = covered(_joined(batch, row, "first", "later") >> 1, PERIOD - 1, 1, room)
                     able = np.flatnonzero(likely & ~covered(later[later & 1 == 1] >> 1, 0, PERIOD, room))
                     if len(able):
-                        out.add(np.full(len(able), ids[row]), able, string_names(data, length)[able])
+                        out.add(np.full(len(able), ids[row]), able, string_names(block_names(data, width), width, length, able))
                         yield from out.send(SENT_NAMES)
         yield from out.send()
 
