@@ -36,6 +36,7 @@ PERIOD = 133
 #: Names sorted by one task at a time, and names sent off together.
 BUCKET_NAMES, SENT_NAMES = 1_000_000, 2_000_000
 SCHEMA = "bucket int, docs binary, counts binary, places binary, names binary, known binary"
+FOUND = "part int, docs binary, counts binary, places binary, later binary"
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -167,51 +168,73 @@ def unpack_places(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack_planes(packed, np.uint32), dtype=np.uint32)
 
 
-def _repeated(bucket: pa.Table) -> pa.Table:
-    """Rank one bucket and keep the places whose name occurs again, as
-    ``doc_id, first, later``: the first place of each name, and the others."""
+def _read_places(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    docs, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), k) for c, k in (("docs", np.int64), ("counts", np.uint32)))
+    return np.repeat(docs, counts), np.concatenate([np.zeros(0, np.uint32), *[unpack_places(p) for p in rows["places"].to_pylist()]])
 
-    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        docs, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), k) for c, k in (("docs", np.int64), ("counts", np.uint32)))
-        return np.repeat(docs, counts), np.concatenate([np.zeros(0, np.uint32), *[unpack_places(p) for p in rows["places"].to_pylist()]])
 
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    edges = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])) if len(values) else np.zeros(1, int)
+    return list(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
+
+
+def _repeated(bucket: pa.Table, parts: int) -> pa.Table:
+    """Rank one bucket and keep the places whose name occurs again, with a bit
+    for those that are not the first of their name. Places leave together for
+    each of ``parts`` groups of documents, not document by document."""
     named = pc.greater(pc.binary_length(bucket["names"]), 0)
-    settled_doc, settled_place = read(bucket.filter(pc.invert(named)))
+    settled_doc, settled_place = _read_places(bucket.filter(pc.invert(named)))
     bucket = bucket.filter(named)
-    doc, place = read(bucket)
+    doc, place = _read_places(bucket)
     names = [np.zeros(0, np.uint64), *[unpack_planes(n, np.uint64) for n in bucket["names"].to_pylist()]]
     again, later = ranked(doc, place, np.concatenate(names))
     again |= np.frombuffer(b"".join(bucket["known"].to_pylist()), bool)
     doc = np.concatenate([doc[again], settled_doc])
     place = np.concatenate([place[again], settled_place])
     later = np.concatenate([later[again], np.ones(len(settled_doc), bool)])
+    part = (_mix(doc.view(np.uint64), np.uint64(1)) % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((place, doc, part))
+    doc, place, later, part = doc[order], place[order], later[order], part[order]
+    rows = [(int(part[a]), *_packed(doc[a:b], place[a:b]), np.packbits(later[a:b]).tobytes()) for a, b in _runs(part)]
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["part", "docs", "counts", "places", "later"])
+
+
+def _documents(found: pa.Table) -> pa.Table:
+    """``doc_id, first, later`` for one group of documents: the first place of
+    each name, and the others."""
+    doc, place = _read_places(found)
+    sizes = [int(np.frombuffer(c, np.uint32).sum()) for c in found["counts"].to_pylist()]
+    bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(found["later"].to_pylist(), sizes, strict=True)]
+    later = np.concatenate(bits).astype(bool)
     order = np.lexsort((place, doc))
     doc, place, later = doc[order], place[order], later[order]
-    edges = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])), len(doc)) if len(doc) else np.zeros(1, np.int64)
-    pieces = [(place[a:b], later[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    pieces = [(place[a:b], later[a:b]) for a, b in _runs(doc)]
     return pa.table(
         {
-            "doc_id": pa.array(doc[edges[:-1]], pa.int64()),
+            "doc_id": pa.array([doc[a] for a, _ in _runs(doc)], pa.int64()),
             "first": pa.array([pack_places(p[~o]) for p, o in pieces], pa.binary()),
             "later": pa.array([pack_places(p[o]) for p, o in pieces], pa.binary()),
         }
     )
 
 
-def _places_by_document(named: DataFrame) -> DataFrame:
+def _places_by_document(named: DataFrame, parts: int) -> DataFrame:
     """``doc_id, first, later, size``: the repeated places of each document
     that has any, and the bytes that they take."""
-    found = named.groupBy("bucket").applyInArrow(_repeated, "doc_id long, first binary, later binary")
-    return found.groupBy("doc_id").agg(
-        F.collect_list("first").alias("first"),
-        F.collect_list("later").alias("later"),
-        F.sum(F.octet_length("first") + F.octet_length("later")).alias("size"),
-    )
+
+    def repeated(bucket: pa.Table) -> pa.Table:
+        return _repeated(bucket, parts)
+
+    found = named.groupBy("bucket").applyInArrow(repeated, FOUND)
+    places = found.groupBy("part").applyInArrow(_documents, "doc_id long, first binary, later binary")
+    return places.withColumn("size", F.octet_length("first") + F.octet_length("later"))
 
 
 def _joined(batch: pa.RecordBatch, row: int, *columns: str) -> np.ndarray:
-    packed = [p for c in columns for p in batch[c][row].as_py() or []]
-    return np.concatenate([np.zeros(0, np.int64), *[unpack_places(p) for p in packed]]).astype(np.int64)
+    packed = [batch[c][row].as_py() for c in columns]
+    return np.concatenate([np.zeros(0, np.int64), *[unpack_places(p) for p in packed if p]]).astype(np.int64)
 
 
 def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
@@ -280,7 +303,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         yield from out.send()
 
     cover_buckets = total * (len(COVER) + 2) // PERIOD // BUCKET_NAMES + 1
-    repeated = kept(_places_by_document(texts.mapInArrow(cover_names, SCHEMA)))
+    repeated = kept(_places_by_document(texts.mapInArrow(cover_names, SCHEMA), cover_buckets))
 
     def suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Outbox(suffix_buckets)
@@ -301,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     suffix_buckets = (repeated.agg(F.sum("size")).first()[0] or 0) // 4 * PERIOD // len(COVER) // BUCKET_NAMES + 1
     # The ids alone are often small enough for Spark to filter texts before it shuffles them.
     concerned = texts.join(written(repeated.select("doc_id")), "doc_id", "left_semi")
-    suffixes = _places_by_document(concerned.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA))
+    suffixes = _places_by_document(concerned.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA), suffix_buckets)
 
     def removed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
