@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchworks.operators.tags import explode_tags as explode
-from batchworks.plans import app_events, clicks, feed, profiles, quality, retail, sales, text
+from batchworks.plans import app_events, clicks, feed, order_files, profiles, quality, retail, sales, text
 from batchworks.plans.loads import ProfileMerge, load_click_log
 from batchworks.sources.tables import read_table, table_path
 from batchworks.sources.workspace import new_run_folder
@@ -158,6 +158,19 @@ def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.basket_pairs(*_tables(spark, tables_dir, "retail_orders"))
 
 
+def load_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the order files into a typed table and a quarantine table in a
+    fresh folder under the checkpoint root, and returns the typed table."""
+    (files,) = _tables(spark, tables_dir, "order_files")
+    folder = new_run_folder(spark, "load_order_files")
+    order_files.load_order_files(files, f"{folder}/orders", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/orders")
+
+
+def customer_spend_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_files.customer_spend_from_files(*_tables(spark, tables_dir, "order_files", "shop_customers", "product_catalog"))
+
+
 # --- click log ----------------------------------------------------------------
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,6 +251,10 @@ def clicks_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.clicks_by_city(*_tables(spark, tables_dir, "user_events", "profile_updates"))
 
 
+def clicks_with_profile_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.clicks_with_profile_at_time(*_tables(spark, tables_dir, "user_events", "profile_updates"))
+
+
 def users_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.users_without_profile(*_tables(spark, tables_dir, "user_events", "profile_updates"))
 

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchworks.functions.cleanse import (
+    CLICK_TIME_FORMAT,
     PROFILE_TIME_FORMAT,
     lower_trim,
     nonblank_or,
     parse_strict_time,
     title_case,
 )
+from batchworks.operators.as_of import join_as_of
 from batchworks.operators.graph import connected_components
 from batchworks.operators.latest import latest_per_key
 
@@ -276,3 +278,40 @@ h AS (SELECT user_id, status AS to_status,
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT user_id) AS users
 FROM h WHERE prev_ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def clicks_with_profile_at_time(clicks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every click with a valid time, and the user's profile as it was then:
+    ``user_id, event_ts, event_type, page, profile_since, status, city``. Later
+    profile changes never alter an earlier click. Clicks without a user, or
+    before the user's first profile, have NULL in the last three columns."""
+    timed = clicks.select("user_id", parse_strict_time("event_time", CLICK_TIME_FORMAT).alias("event_ts"), "event_type", "page")
+    history = cleanse_profiles(profiles).select("user_id", "updated_ts", "source", "status", "city")
+    found = join_as_of(
+        timed.where(F.col("event_ts").isNotNull()), history, "user_id", "event_ts", "updated_ts", ["source", "status", "city"]
+    )
+    return found.select(
+        "user_id", "event_ts", "event_type", "page", F.col("state.updated_ts").alias("profile_since"), "state.status", "state.city"
+    )
+
+
+CLICKS_WITH_PROFILE_AT_TIME_SQL = r"""
+WITH c AS (
+  SELECT user_id, event_type, page, CASE WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d')
+    THEN TRY_CAST(event_time AS TIMESTAMP) END AS event_ts
+  FROM user_events
+), p AS (
+  SELECT user_id, CASE WHEN regexp_full_match(updated_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+    THEN TRY_CAST(updated_at AS TIMESTAMP) END AS since,
+    lower(trim(source, ' ')) AS source, coalesce(nullif(lower(trim(status, ' ')), ''), 'unknown') AS status,
+    array_to_string(list_transform(string_split(lower(trim(city, ' ')), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS city
+  FROM profile_updates
+), best AS (
+  SELECT user_id, since, status, city FROM p WHERE user_id IS NOT NULL AND since IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, since
+    ORDER BY source DESC NULLS LAST, status DESC NULLS LAST, city DESC NULLS LAST) = 1
+)
+SELECT c.user_id, c.event_ts, c.event_type, c.page, b.since AS profile_since, b.status, b.city
+FROM c ASOF LEFT JOIN best b ON c.user_id = b.user_id AND c.event_ts >= b.since
+WHERE c.event_ts IS NOT NULL
+"""

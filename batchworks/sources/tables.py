@@ -1,4 +1,4 @@
-"""The nine input tables, with declared schemas.
+"""The input tables, with declared schemas.
 
 Tables are Parquet files or folders named ``<name>.parquet`` under one
 directory. Declaring the schema avoids an inference pass and lets the same
@@ -35,6 +35,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "metadata struct<country:string,plan:string>, received_at timestamp"
     ),
     "event_feed_lines": "line_id bigint, file_name string, value string",
+    "order_files": "file_name string, content string",
 }
 
 
