@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    python -m batchworks JOB --tables DIR --out DIR [--format csv|parquet]
+    python -m batchworks JOB --tables DIR --out DIR [--format csv|parquet] [--gap-minutes N]
 
 The result replaces whatever ``--out`` held (headed CSV by default). The
 session comes from ``spark-submit`` or, when run directly, a local one.
@@ -28,12 +28,18 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="batchworks")
     parser.add_argument("job", choices=sorted(available_jobs()))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("--tables", required=True, help="folder holding the inputs as <table>.parquet, .csv, .jsonl or .txt")
     parser.add_argument("--out", required=True, help="output folder, replaced")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    parser.add_argument("--gap-minutes", type=int, help="inactivity that ends a session (user_sessions)")
     args = parser.parse_args(argv)
+    job, settings = available_jobs()[args.job], {}
+    if args.gap_minutes is not None:
+        if "gap_minutes" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --gap-minutes")
+        settings["gap_minutes"] = args.gap_minutes
     spark = SparkSession.builder.appName(f"batchworks-{args.job}").getOrCreate()
-    result = available_jobs()[args.job](spark, args.tables)
+    result = job(spark, args.tables, **settings)
     if args.format == "csv":
         write_csv(result, args.out)
     else:

@@ -1,6 +1,7 @@
 """Entry points: every job as a function of ``(spark, tables_dir)``.
 
-``tables_dir`` holds the input tables as ``<name>.parquet``. Each function
+``tables_dir`` holds the input tables as ``<name>.parquet``, or as raw
+``.csv``, ``.jsonl`` or ``.txt`` files. Each function
 reads what it needs under the declared schemas and returns the result
 DataFrame without running it (except where a job is iterative or writes its
 own state, as noted). The session time zone is pinned to UTC because the raw
@@ -173,8 +174,8 @@ def customer_spend_from_files(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- click log ----------------------------------------------------------------
 
-def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clicks.user_sessions(*_tables(spark, tables_dir, "user_events"))
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return clicks.user_sessions(*_tables(spark, tables_dir, "user_events"), gap_minutes=gap_minutes)
 
 
 def user_sessions_gap10(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def kmeans_assign(
     """``id_col, cluster`` for every row, at a local optimum of squared
     Euclidean k-means: every cluster's centre is the mean of its members and
     every row is nearest its own centre. Empty clusters are dropped and
-    numbers compacted to 0..k'-1."""
+    numbers compacted to 0..k'-1. Raises an error if members still move after
+    ``max_rounds``."""
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="__features", maxIter=50, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -72,4 +73,6 @@ def kmeans_assign(
         )
         if moved.get["moved"] == 0:
             break
+    else:
+        raise RuntimeError(f"members still change cluster after {max_rounds} rounds")
     return assigned.select(id_col, F.col("cluster").cast("int"))

@@ -118,16 +118,21 @@ def page_rank(
     out-edges, with ranks summing to 1. Returns ``page, rank``.
 
     The dangling rank D is carried by a virtual sink node: every page without
-    out-edges links to it, it links to every page with share 1/M, and its own
-    value is not damped. The fixed point is unchanged, but no round needs a
-    global scalar, so ``rounds_per_job`` rounds are chained into one Spark job
-    and checkpointed together. Iteration stops when no rank moved by more
-    than ``tolerance`` of itself over a whole block of rounds.
+    out-edges links to it. It passes its value on to relays, each of which
+    links to its part of the pages with share 1/M, so no single node links to
+    all of them. Values of virtual nodes are not damped. The fixed point is
+    unchanged, but no round needs a global scalar, so ``rounds_per_job`` rounds
+    are chained into one Spark job and checkpointed together. Iteration stops
+    when no rank moved by more than ``tolerance`` of itself over a whole block
+    of rounds; if that is not reached in ``max_rounds``, an error is raised.
     """
     ensure_checkpoint_dir(edges)
     # The edge list feeds several tables below; write it once.
     edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
     sink = F.lit("z")
+    is_page = F.col("node").startswith("p:")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    relays = edges.sparkSession.range(parts).select(F.concat(sink, "id").alias("node"))
 
     def real(c: str):
         return F.concat(F.lit("p:"), F.col(c))
@@ -149,15 +154,21 @@ def page_rank(
         real("src").alias("src"), real("dst").alias("dst"), (F.col("weight") / F.col("out_w")).alias("share")
     )
     to_sink = nodes.where(~F.col("has_out")).select(F.col("node").alias("src"), sink.alias("dst"), F.lit(1.0).alias("share"))
-    from_sink = nodes.select(sink.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / m).alias("share"))
+    to_relays = relays.select(sink.alias("src"), F.col("node").alias("dst"), F.lit(1.0).alias("share"))
+    relay = F.concat(sink, F.pmod(F.xxhash64("node"), F.lit(parts)))
+    from_relays = nodes.select(relay.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / m).alias("share"))
     # Shares are hash-partitioned by source like each round's ranks (the
     # output of a grouping by node), so the join needs no shuffle and every
     # round shuffles only the inflow.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = (
-        links.unionByName(to_sink).unionByName(from_sink).repartition(parts, "src").checkpoint(eager=True)
+        links.unionByName(to_sink)
+        .unionByName(to_relays)
+        .unionByName(from_relays)
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
     )
-    everyone = nodes.select("node").unionByName(share.sparkSession.range(1).select(sink.alias("node")))
+    virtual = relays.unionByName(share.sparkSession.range(1).select(sink.alias("node")))
+    everyone = nodes.select("node").unionByName(virtual)
     present = everyone.select("node", F.lit(0.0).alias("inflow")).checkpoint(eager=True)
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -165,14 +176,13 @@ def page_rank(
             F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("inflow")
         )
         total = flow.unionByName(present).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        value = F.when(F.col("node") == sink, F.col("inflow")).otherwise(
-            F.lit((1 - damping) / m) + F.lit(damping) * F.col("inflow")
-        )
+        damped = F.lit((1 - damping) / m) + F.lit(damping) * F.col("inflow")
+        value = F.when(is_page, damped).otherwise(F.col("inflow"))
         return total.select("node", value.alias("rank"))
 
     start = nodes.select("node", F.lit(1.0 / m).alias("rank"))
     dangling = nodes.where(~F.col("has_out")).count() / m
-    ranks = start.unionByName(share.sparkSession.range(1).select(sink.alias("node"), F.lit(dangling).alias("rank")))
+    ranks = start.unionByName(virtual.select("node", F.lit(dangling).alias("rank")))
     ranks = ranks.checkpoint(eager=True)
     done = 0
     while done < max_rounds:
@@ -184,13 +194,15 @@ def page_rank(
         moved = (
             block.alias("n")
             .join(ranks.alias("o"), "node")
-            .where(F.col("node") != sink)
+            .where(is_page)
             .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")))
             .first()[0]
         )
         ranks = block
         if moved is not None and moved <= tolerance:
             break
-    return ranks.where(F.col("node") != sink).select(
+    else:
+        raise RuntimeError(f"ranks still move by more than {tolerance} of themselves after {done} rounds")
+    return ranks.where(is_page).select(
         F.substring("node", 3, 1 << 30).alias("page"), "rank"
     )

@@ -26,14 +26,15 @@ def read_csv(
     """Headed CSV. Without a schema every column is text (or inferred when
     ``infer``). With a schema, columns are read as text and cast by header
     name, so a file whose columns come in another order still binds right.
-    An empty field is NULL; a single space stays a space."""
+    An empty field, or one that is not of its column's type, is NULL; a
+    single space stays a space."""
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=infer)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     raw = spark.read.csv(path, header=True, inferSchema=False)
     return raw.select(
-        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 
 
