@@ -15,6 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+#: Length of a bank account number by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Accounts in groups of four, each as long as its country has them, so
+    that a word behind one is not taken for its last group."""
+
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{last}}}" if last else "")
+
+    lengths = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}{rest(length)}" for length, codes in IBAN_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{lengths})(?![A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
@@ -38,7 +58,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9][.][0-9]", "address|host|server|client", 0.7),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", "card|visa|credit|debit", 0.8),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[+][0-9]", "phone|call|mobile|tel", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z][0-9][0-9]", "iban|account|bank", 0.8),
+    Kind("iban", _iban(), "[A-Z][0-9][0-9]", "iban|account|bank", 0.8),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-[0-9][0-9]-", "ssn|social security", 0.3),
 ]
 #: Characters before a span, back to the one before it, that are searched for

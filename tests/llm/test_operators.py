@@ -114,6 +114,13 @@ def test_personal_data(spark):
     assert masked[1]["text"] is None and masked[4]["text"] == "a" * 100_000
 
 
+def test_accounts_before_other_capitals(spark):
+    # Made-up accounts that pass their checks.
+    texts = ["IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "ES91 2100 0418 4502 0005 1332 BIC X", "BE68539007547034 AT61 1904 3002 3457 3201"]
+    got = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(documents(spark, texts)).collect()}
+    assert got == {0: "IBAN [iban] BIC GKCCBEBB", 1: "[iban] BIC X", 2: "[iban] [iban]"}
+
+
 def test_shards_are_whole_and_even(spark, texts):
     rows = documents(spark, [t for t in texts if len(t or "") < 5000] * 5)
     got = kd_shards(rows, 6).collect()
