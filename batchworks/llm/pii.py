@@ -2,8 +2,8 @@
 
 Regular expressions propose spans and validators confirm them: the Luhn sum
 for cards, the remainder by 97 for bank accounts, number ranges for addresses.
-Words close before a span raise its score; kinds that are easily mistaken
-need such a word.
+Words close to a span raise its score; kinds that are easily mistaken need
+such a word, or a neighbour of their kind that has one.
 """
 
 from __future__ import annotations
@@ -61,9 +61,10 @@ KINDS = [
     Kind("iban", _iban(), "[A-Z][0-9][0-9]", "iban|account|bank", 0.8),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-[0-9][0-9]-", "ssn|social security", 0.3),
 ]
-#: Characters before a span, back to the one before it, that are searched for
-#: context words.
+#: Characters before and behind a span that are searched for context words.
 CONTEXT = 40
+#: Matches, each of two characters or more, that can lie in these.
+REACH = CONTEXT // 2
 #: What a context word adds to the score.
 RAISE = 0.2
 #: Matches whose lengths are summed in one block.
@@ -92,20 +93,54 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _around(cuts: Column, at: Column) -> Column:
+    """The text close to a match on both sides, whatever other matches it holds."""
+
+    def joined(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda c: F.concat(c["before"], F.coalesce(c["hit"], F.lit("")))), "")
+
+    first = F.greatest(at - REACH, F.lit(0))
+    before = F.concat(joined(F.slice(cuts, first + 1, at - first)), cuts[at]["before"])
+    behind = joined(F.slice(cuts, at + 2, F.lit(REACH)))
+    return F.concat_ws("\n", F.substring(before, -CONTEXT, CONTEXT), F.substring(behind, 1, CONTEXT))
+
+
+def _shared(cuts: Column) -> Column:
+    """``cuts`` where ``near`` holds for a whole run of close matches if it does
+    for one of them. Runs are found in a string with a letter per match."""
+    letters = F.transform(
+        cuts, lambda c: F.concat(F.when(F.char_length(c["before"]) > CONTEXT, "|").otherwise(""), F.when(c["near"], "x").otherwise("-"))
+    )
+    runs = F.split(F.array_join(letters, ""), "[|]")
+    near = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.contains("x"), F.char_length(run))))
+    return F.zip_with(
+        cuts, near, lambda c, n: F.struct(c["before"].alias("before"), c["hit"].alias("hit"), F.when(c["near"].isNotNull(), n).alias("near"))
+    )
+
+
 def _proposals(text: Column, kind: Kind) -> Column:
     """The text cut at the matches of one kind: an array of ``before`` (text
     since the match before), ``hit`` (null after the last match) and ``score``
     (null where the match is not confirmed)."""
     pieces = F.split(text, kind.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    cuts = F.zip_with(pieces, hits, lambda before, hit: F.struct(before.alias("before"), hit.alias("hit")))
+
+    def read(own: Column) -> Column:
+        def marked(c: Column, at: Column) -> Column:
+            valid = c["hit"].isNotNull() & _valid(kind.name, c["hit"])
+            near = F.when(valid, F.lower(_around(own, at)).rlike(kind.words))
+            return F.struct(c["before"].alias("before"), c["hit"].alias("hit"), near.alias("near"))
+
+        return F.transform(own, marked)
 
-    def judged(before: Column, hit: Column) -> Column:
-        near = F.lower(F.substring(before, -CONTEXT, CONTEXT)).rlike(kind.words)
-        score = F.lit(kind.score) + F.when(near, RAISE).otherwise(0.0)
-        confirmed = hit.isNotNull() & (score >= 0.5) & _valid(kind.name, hit)
-        return F.struct(before.alias("before"), hit.alias("hit"), F.when(confirmed, score).alias("score"))
+    def judged(c: Column) -> Column:
+        score = F.lit(kind.score) + F.when(c["near"], RAISE).otherwise(0.0)
+        confirmed = c["near"].isNotNull() & (score >= 0.5)
+        return F.struct(c["before"].alias("before"), c["hit"].alias("hit"), F.when(confirmed, score).alias("score"))
 
-    return F.zip_with(pieces, hits, judged)
+    found = _once(cuts, read)
+    return F.transform(_once(found, _shared) if kind.score < 0.5 else found, judged)
 
 
 def _hinted(text: Column, kind: Kind) -> Column:

@@ -121,6 +121,16 @@ def test_accounts_before_other_capitals(spark):
     assert got == {0: "IBAN [iban] BIC GKCCBEBB", 1: "[iban] BIC X", 2: "[iban] [iban]"}
 
 
+def test_context_on_both_sides_and_from_neighbours(spark):
+    # Made-up numbers.
+    column = "\n".join(f"{100 + i}-45-6789" for i in range(50))
+    texts = ["SSN: 123-45-6789, 987-65-4321", "123-45-6789 (SSN)", f"SSN\n{column}", "part 123-45-6789", "ssn 123-45-6789" + " x" * 30 + " 987-65-4321"]
+    got = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(documents(spark, texts)).collect()}
+    assert got[0] == "SSN: [ssn], [ssn]" and got[1] == "[ssn] (SSN)"
+    assert got[2] == "SSN" + "\n[ssn]" * 50
+    assert got[3] == texts[3] and got[4] == "ssn [ssn]" + " x" * 30 + " 987-65-4321"
+
+
 def test_shards_are_whole_and_even(spark, texts):
     rows = documents(spark, [t for t in texts if len(t or "") < 5000] * 5)
     got = kd_shards(rows, 6).collect()
