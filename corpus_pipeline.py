@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchworks.llm import bpe, pii, queries, toxicity
 from batchworks.llm.decontaminate import benchmark_matches
 from batchworks.llm.simhash import near_duplicate_groups
-from batchworks.llm.textbytes import use_checkpoints
+from batchworks.llm.textbytes import use_checkpoints, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,16 +24,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number per row in ``row_key``, since ids may be
+    missing or repeated. Stored, because the numbers of a table that is read
+    twice may differ."""
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each near-duplicate group the document with the least id."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each near-duplicate group the row with the least id; rows without an
+    id come last."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    rows = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = rows.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from batchworks.llm import bpe, language, pii, queries, toxicity
 from batchworks.llm.decontaminate import benchmark_matches
 from batchworks.llm.licenses import license_notices
@@ -172,6 +173,18 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert benchmark_matches(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(8)
+    copied, other, leaked, clean = (prose(rng, 60) for _ in range(4))
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(7, copied)] * 5 + [(None, copied)] * 2 + [(3, copied), (3, other), (None, leaked), (5, leaked), (5, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in single.collect()} == {(3, copied), (3, other), (5, leaked), (5, clean)} and single.count() == 4
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if r["text"] != leaked)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     words = prose(rng, 300).split()
