@@ -10,6 +10,7 @@ import numpy as np
 #: Length in bytes of the sequences that passages and texts are compared by.
 Q = 8
 LOWER = np.array([c + 32 if 65 <= c <= 90 else 32 if c < 33 else c for c in range(256)], np.uint8)
+LETTERS = np.array([c < 128 and chr(c).isalnum() for c in range(256)])
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 
@@ -46,6 +47,21 @@ def align(pattern: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int]
     return (int(row[best]), min(best + len(pattern), len(text))) if row[best] <= budget else None
 
 
+def within_budget(patterns: np.ndarray, texts: np.ndarray, budget: int) -> np.ndarray:
+    """For each row whether ``align`` of its pattern and text stays within the
+    budget. All patterns have one length, and all texts one that isn't less."""
+    band = texts.shape[1] - patterns.shape[1] + 1
+    slope = np.arange(band, dtype=np.int32)
+    row = np.zeros((len(texts), band + 1), np.int32)
+    row[:, -1] = texts.shape[1] + 1
+    for i in range(patterns.shape[1]):
+        here = np.minimum(row[:, :-1] + (texts[:, i : i + band] != patterns[:, i : i + 1]), row[:, 1:] + 1)
+        here -= slope
+        np.minimum.accumulate(here, axis=1, out=row[:, :-1])
+        row[:, :-1] += slope
+    return row[:, :-1].min(axis=1) <= budget
+
+
 @dataclass
 class Match:
     row: int
@@ -120,6 +136,7 @@ class PassageIndex:
         keys, count = np.unique(np.concatenate([key, key - 1]), return_counts=True)
         item = (keys >> 28) % len(self.passages)
         likely = count >= self.least[item]
+        likely[likely] = self._alignable(data, starts, keys[likely], item[likely])
         found: dict[tuple[int, int, int], Match] = {}
         for key_, number in zip(keys[likely].tolist(), item[likely].tolist(), strict=True):
             row_ = (key_ >> 28) // len(self.passages)
@@ -144,3 +161,73 @@ class PassageIndex:
                 end = min(high, low + stop - room)
             found.setdefault((row_, number, end), Match(row_, number, start - int(starts[row_]), end - int(starts[row_]), edits))
         return list(found.values())
+
+    def _alignable(self, data: np.ndarray, starts: np.ndarray, keys: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """False for candidates that no alignment confirms. Those of equally
+        long passages are aligned together, which is far faster than each
+        alone; where there are few of a length, all stay."""
+        keep = np.ones(len(keys), bool)
+        rows = (keys >> 28) // len(self.passages)
+        sizes = np.array([len(self.passages[n]) for n in items.tolist()], np.int64)
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            budget = self.budget[items[same[0]]]
+            width = size + 8 * budget + 2
+            tile = max((1 << 20) // width, 1)
+            for own in (same[i : i + tile] for i in range(0, len(same), tile)):
+                if len(own) < 8:
+                    continue
+                low = (keys[own] & ((1 << 28) - 1)) * (budget + 1) - len(data) - budget
+                place = low[:, None] + np.arange(-2 * budget, width - 2 * budget)
+                inside = (place >= np.maximum(low, starts[rows[own]])[:, None]) & (place < starts[rows[own] + 1][:, None])
+                texts = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
+                keep[own] = within_budget(np.stack([self.passages[n] for n in items[own].tolist()]), texts, budget)
+        return keep
+
+
+class WordIndex:
+    """Short passages, which count only where a text holds them unchanged and
+    not as a part of longer words."""
+
+    def __init__(self, passages: list[bytes]) -> None:
+        self.passages = [LOWER[np.frombuffer(p, np.uint8)].tobytes().strip() for p in passages]
+        self.by_start: dict[tuple[int, int], list[int]] = {}
+        for number, passage in enumerate(self.passages):
+            if passage:
+                key = min(len(passage), Q), int.from_bytes(passage[:Q], "little")
+                self.by_start.setdefault(key, []).append(number)
+        self.codes = {
+            size: np.array(sorted(code for own, code in self.by_start if own == size), np.uint64) for size in {k[0] for k in self.by_start}
+        }
+
+    def find(self, data: np.ndarray, starts: np.ndarray) -> list[Match]:
+        """Passages in texts that lie end to end in ``data``."""
+        if not self.codes or not len(data):
+            return []
+        data = LOWER[data]
+        inside = LETTERS[data]
+        inside[1:] &= inside[:-1].copy()
+        inside[starts[:-1][starts[:-1] < len(data)]] = False
+        at = np.flatnonzero(~inside)
+        code = grams(np.pad(data, (0, Q - 1), constant_values=32))[at]
+        found = []
+        for size, known in self.codes.items():
+            own = code & np.uint64((1 << 8 * size) - 1)
+            hit = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+            for start, key in zip(at[hit].tolist(), own[hit].tolist(), strict=True):
+                row = int(np.searchsorted(starts, start, "right")) - 1
+                for number in self.by_start[size, key]:
+                    if self._stands_alone(data[starts[row] : starts[row + 1]], start - int(starts[row]), self.passages[number]):
+                        place = start - int(starts[row])
+                        found.append(Match(row, number, place, place + len(self.passages[number]), 0))
+        return found
+
+    @staticmethod
+    def _stands_alone(text: np.ndarray, start: int, passage: bytes) -> bool:
+        end = start + len(passage)
+        if text[start:end].tobytes() != passage:
+            return False
+        before, own, behind = (
+            part.decode("utf-8", "ignore") for part in (text[max(start - 4, 0) : start].tobytes(), passage, text[end : end + 4].tobytes())
+        )
+        return not (before[-1:].isalnum() and own[:1].isalnum()) and not (own[-1:].isalnum() and behind[:1].isalnum())

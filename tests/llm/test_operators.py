@@ -168,11 +168,23 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     rows = ["x " + items[0].upper() + " y", changed, items[2][: len(items[2]) // 2], None, "", prose(rng, 300)]
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, ""), (11, "short")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r for r in benchmark_matches(documents(spark, rows), benchmark).collect()}
-    assert set(got) == {(0, 0), (1, 1)}
+    assert set(got) == {(0, 0), (1, 1), (2, 2)}
     assert (got[0, 0]["start_byte"], got[0, 0]["edits"]) == (2, 0) and 0 < got[1, 1]["edits"] <= 5
     assert benchmark_matches(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_parts_of_benchmark_items_and_short_ones(spark):
+    rng = random.Random(6)
+    question, answers = prose(rng, 30), prose(rng, 30)
+    items = [(0, f"{question}\n{answers}"), (1, "Ur of  Elam"), (2, "né"), (3, " \n")]
+    rows = ["a " + question + " b", answers[:50] + "qq" + answers[51:], question[:40], "in ur OF  elam.", "fur of  elam", "“né”", "née né", "néé"]
+    got = sorted(tuple(r) for r in benchmark_matches(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert [g[:2] for g in got] == [(0, 0), (1, 0), (3, 1), (5, 2), (6, 2)]
+    start, end, edits = got[0][2:]
+    assert 2 <= start <= 34 and len(question) - 64 < end - start <= len(question) + 6 and edits <= 6
+    assert got[2][2:] == (3, 14, 0) and got[4][2:] == (5, 8, 0)
+
+
 def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
     rng = random.Random(8)
     copied, other, leaked, clean = (prose(rng, 60) for _ in range(4))
