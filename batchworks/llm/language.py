@@ -60,7 +60,12 @@ class LanguageModel:
         sums = np.zeros((len(sizes), self.weights.shape[1]))
         filled = sizes > 0
         if filled.any():
-            sums[filled] = np.add.reduceat(self.weights[sequences(data)], starts[:-1][filled], axis=0)
+            # Two spaces behind every text, as in training, keep its last
+            # sequences from reaching into the next one.
+            place = np.arange(len(data)) + 2 * np.repeat(np.arange(len(sizes)), sizes)
+            spaced = np.full(len(data) + 2 * len(sizes), 32, np.uint8)
+            spaced[place] = data
+            sums[filled] = np.add.reduceat(self.weights[sequences(spaced)[place]], starts[:-1][filled], axis=0)
         outputs = sums / np.sqrt(np.maximum(sizes, 1))[:, None] + self.bias
         loss = np.logaddexp(0, -outputs[:, None, :] * self.codes) @ self.trust
         share = np.exp(loss.min(axis=1, keepdims=True) - loss)

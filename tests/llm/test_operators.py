@@ -221,3 +221,14 @@ def test_languages_of_held_out_texts(spark, data_root):
     model = language.train([b"the cat", b"le chat"], ["en", "fr"])
     odd = language.identify_language(documents(spark, [None, "", "123", "the"]), model).collect()
     assert [r["lang_pred"] for r in sorted(odd)][:3] == ["und"] * 3
+
+
+def test_language_does_not_depend_on_the_next_text():
+    model = language.train([b"the cat", b"le chat"], ["en", "fr"])
+
+    def scores(texts):
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        return model.predict(data, np.cumsum([0, *map(len, texts)]))[1]
+
+    alone = scores([b"th"])[0]
+    assert scores([b"th", b"", b"e cat"])[0] == scores([b"th", b"le chat"])[0] == alone
