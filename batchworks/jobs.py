@@ -17,6 +17,7 @@ from batchworks.plans import app_events, clicks, feed, order_files, profiles, qu
 from batchworks.plans.loads import ProfileMerge, load_click_log
 from batchworks.sources.tables import read_table, table_path
 from batchworks.sources.workspace import new_run_folder
+from batchworks.streaming import corrected
 from batchworks.streaming import jobs as sj
 
 
@@ -186,6 +187,10 @@ def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.sessionize_events(*_tables(spark, tables_dir, "user_events"))
 
 
+def sessionize_events_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clicks.sessionize_events_ties(*_tables(spark, tables_dir, "user_events"))
+
+
 def event_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.event_gaps(*_tables(spark, tables_dir, "user_events"))
 
@@ -379,7 +384,7 @@ def stream_ingest_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"), close_at_end=True)
+    return corrected.dedupe_app_events(spark, *_stream_run(spark, tables_dir, "app_events", "stream_dedupe_app_events"))
 
 
 def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,13 +394,21 @@ def stream_latest_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"), close_at_end=True)
+    return corrected.hourly_event_counts(spark, *_stream_run(spark, tables_dir, "app_events", "stream_hourly_event_counts"), close_at_end=True)
 
 
 def stream_sliding_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sj.sliding_page_views(spark, *_stream_run(spark, tables_dir, "user_events", "stream_sliding_page_views"), close_at_end=True)
 
 
+def stream_cart_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrected.cart_outcomes(spark, *_stream_run(spark, tables_dir, "click_uploads", "stream_cart_outcomes"), close_at_end=True)
+
+
+def window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrected.window_corrections(spark, *_stream_run(spark, tables_dir, "click_uploads", "window_corrections"))
+
+
 # --- further reports ------------------------------------------------------------
 
 def new_vs_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:

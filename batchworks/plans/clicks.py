@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from batchworks.functions.cleanse import CLICK_TIME_FORMAT, parse_strict_time
 from batchworks.operators.sessions import previous_event_times, session_table, sessionize
+from batchworks.operators.total_order import sessionize_in_order
 
 FUNNEL_STEPS = ["view", "add_to_cart", "checkout", "purchase"]
 
@@ -55,6 +56,14 @@ def sessionize_events(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def sessionize_events_ties(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Every click with its session, like :func:`sessionize_events`, but with
+    clicks of one time, and those without one, in order of their text, so that
+    every run labels them alike."""
+    columns = clicks.select("user_id", "event_time", "event_type", "page")
+    return sessionize_in_order(columns, "user_id", click_time(), gap_seconds=gap_minutes * 60)
+
+
 def event_gaps(clicks: DataFrame) -> DataFrame:
     """Every click with its parsed time, the same user's previous click time
     (time order, NULL times first) and the gap in whole seconds."""
@@ -316,6 +325,19 @@ SELECT user_id, event_time, event_type, page, event_ts, CAST(is_new AS INTEGER)
 FROM n
 """
 
+_TOTAL_ORDER = "event_ts NULLS FIRST, event_time NULLS FIRST, event_type NULLS FIRST, page NULLS FIRST"
+SESSIONIZE_EVENTS_TIES_SQL = f"""
+WITH e AS (SELECT user_id, event_time, event_type, page, {CLICK_TS_SQL} AS event_ts FROM user_events),
+g AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY {_TOTAL_ORDER}) AS prev_ts,
+             row_number() OVER (PARTITION BY user_id ORDER BY {_TOTAL_ORDER}) AS place FROM e),
+f AS (SELECT *, CASE WHEN event_ts IS NULL OR prev_ts IS NULL
+                       OR epoch(event_ts) - epoch(prev_ts) > 1800 THEN 1 ELSE 0 END AS is_new_session FROM g),
+n AS (SELECT *, CAST(sum(is_new_session) OVER (PARTITION BY user_id ORDER BY place) AS BIGINT) AS session_number FROM f)
+SELECT user_id, event_time, event_type, page, event_ts, is_new_session, session_number,
+       concat_ws('-', user_id, CAST(session_number AS VARCHAR)) AS session_id
+FROM n
+"""
+
 EVENT_GAPS_SQL = f"""
 WITH e AS (SELECT user_id, event_time, {CLICK_TS_SQL} AS event_ts FROM user_events)
 SELECT user_id, event_time, event_ts,

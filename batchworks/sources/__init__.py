@@ -9,7 +9,7 @@ from batchworks.sources.files import (
     write_partitioned,
     write_table,
 )
-from batchworks.sources.tables import TABLE_SCHEMAS, read_table, stream_table
+from batchworks.sources.tables import TABLE_SCHEMAS, read_table
 
 __all__ = [
     "TABLE_SCHEMAS",
@@ -18,7 +18,6 @@ __all__ = [
     "read_table",
     "read_text",
     "run_sql",
-    "stream_table",
     "write_csv",
     "write_partitioned",
     "write_table",

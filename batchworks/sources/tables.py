@@ -39,6 +39,10 @@ TABLE_SCHEMAS: dict[str, str] = {
         "metadata struct<country:string,plan:string>, received_at timestamp"
     ),
     "event_feed_lines": "line_id bigint, file_name string, value string",
+    "click_uploads": (
+        "delivery_id bigint, upload_no int, user_id string, event_time string, "
+        "event_type string, page string"
+    ),
     "order_files": "file_name string, content string",
 }
 
@@ -68,17 +72,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
-
-
-def stream_table(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming read of a folder (or file) of Parquet parts of table ``name``.
-
-    New part files are picked up in modification order; ``max_files_per_trigger``
-    bounds each micro-batch.
-    """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

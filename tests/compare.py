@@ -19,6 +19,7 @@ TABLES = [
     "profile_updates",
     "app_events",
     "event_feed_lines",
+    "click_uploads",
 ]
 
 
