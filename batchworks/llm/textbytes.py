@@ -6,6 +6,7 @@ Arrow buffers, so no Python string is made per row.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -68,6 +69,13 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk space of shuffles that no table refers to any more. Spark
+    does so when the driver's memory is collected, which may be hours away."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def hashed_sample(df: DataFrame, group: str, rows: int) -> DataFrame:
     """About ``rows`` rows of each value of ``group`` (all, if it has fewer),
     chosen by the hash of ``doc_id`` while the table is read. ``group`` must
