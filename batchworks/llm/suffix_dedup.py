@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchworks.llm.textbytes import flat_utf8, kept, release_shuffles, row_groups, written
+from batchworks.llm.textbytes import flat_utf8, row_groups, written
 
 #: Every difference of two places modulo PERIOD occurs between two of these.
 COVER = np.array([0, 1, 3, 17, 21, 58, 65, 73, 100, 105, 111, 124])
@@ -303,8 +303,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         yield from out.send()
 
     cover_buckets = total * (len(COVER) + 2) // PERIOD // BUCKET_NAMES + 1
-    repeated = kept(_places_by_document(texts.mapInArrow(cover_names, SCHEMA), cover_buckets))
-    release_shuffles(docs.sparkSession)
+    repeated = written(_places_by_document(texts.mapInArrow(cover_names, SCHEMA), cover_buckets), only_use=True)
 
     def suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Outbox(suffix_buckets)
@@ -325,9 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     suffix_buckets = (repeated.agg(F.sum("size")).first()[0] or 0) // 4 * PERIOD // len(COVER) // BUCKET_NAMES + 1
     # The ids alone are often small enough for Spark to filter texts before it shuffles them.
     concerned = texts.join(written(repeated.select("doc_id")), "doc_id", "left_semi")
-    suffixes = kept(_places_by_document(concerned.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA), suffix_buckets))
-    del concerned
-    release_shuffles(docs.sparkSession)
+    suffixes = written(_places_by_document(concerned.join(repeated, "doc_id").mapInArrow(suffix_names, SCHEMA), suffix_buckets), only_use=True)
 
     def removed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -341,7 +338,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     removed = written(
         repeated.join(suffixes.select("doc_id", F.col("first").alias("suffix_first"), F.col("later").alias("suffix_later")), "doc_id", "left")
         .mapInArrow(removed_runs, "doc_id long, runs binary")
-        .where(F.octet_length("runs") > 0)
+        .where(F.octet_length("runs") > 0),
+        only_use=True,
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,6 @@ Arrow buffers, so no Python string is made per row.
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column end to end, and each
@@ -58,24 +59,27 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, only_use: bool = False) -> DataFrame:
     """``df`` as a Parquet table in the shared checkpoint folder. Unlike a
     checkpoint, the new plan knows nothing of the old one's filters, which
-    otherwise pile up over many steps."""
+    otherwise pile up over many steps. With ``only_use``, which says that ``df``
+    is not run again, Spark removes its shuffle files as soon as it is written,
+    and not when the driver's memory happens to be collected."""
     spark = df.sparkSession
     use_checkpoints(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if only_use:
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    else:
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk space of shuffles that no table refers to any more. Spark
-    does so when the driver's memory is collected, which may be hours away."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def hashed_sample(df: DataFrame, group: str, rows: int) -> DataFrame:
     """About ``rows`` rows of each value of ``group`` (all, if it has fewer),
     chosen by the hash of ``doc_id`` while the table is read. ``group`` must
