@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchworks.operators.tags import explode_tags as explode
-from batchworks.plans import app_events, clicks, feed, order_files, profiles, quality, retail, sales, text
+from batchworks.plans import activity, app_events, clicks, feed, order_files, profiles, quality, retail, sales, text
 from batchworks.plans.loads import ProfileMerge, load_click_log
 from batchworks.sources.tables import read_table, table_path
 from batchworks.sources.workspace import new_run_folder
@@ -425,3 +425,15 @@ def basket_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_page_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.landing_page_sessions(*_tables(spark, tables_dir, "user_events"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.peak_concurrent_sessions(*_tables(spark, tables_dir, "user_events"))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_active_users(*_tables(spark, tables_dir, "user_events"))
+
+
+def sessions_by_profile_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sessions_by_profile_state(*_tables(spark, tables_dir, "user_events", "profile_updates"))
