@@ -28,13 +28,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchworks.llm.textbytes import flat_utf8, row_groups, written
+from batchworks.llm.textbytes import bucketed, flat_utf8, row_groups, written
 
 #: Every difference of two places modulo PERIOD occurs between two of these.
 COVER = np.array([0, 1, 3, 17, 21, 58, 65, 73, 100, 105, 111, 124])
 PERIOD = 133
 #: Names sorted by one task at a time, and names sent off together.
 BUCKET_NAMES, SENT_NAMES = 1_000_000, 2_000_000
+#: Text that is stored together.
+BUCKET_BYTES = 1 << 26
 SCHEMA = "bucket int, docs binary, counts binary, places binary, names binary, known binary"
 FOUND = "part int, docs binary, counts binary, places binary, later binary"
 
@@ -273,6 +275,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     width = 1 << (short.bit_length() - 1)
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Places are later sent to where the texts are, and texts stay there.
+    texts = bucketed(texts, "doc_id", total // BUCKET_BYTES + 8)
 
     def cover_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Names of the shorter string at every cover place, and of the longer

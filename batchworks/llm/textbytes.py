@@ -80,6 +80,20 @@ def written(df: DataFrame, only_use: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder in buckets by ``key``, so
+    that a join on it moves only the other side. Map tasks write the buckets
+    directly; nothing is shuffled."""
+    spark = df.sparkSession
+    use_checkpoints(spark)
+    name = f"bucketed_{uuid.uuid4().hex}"
+    path = f"{spark.sparkContext.getCheckpointDir()}/{name}"
+    df.write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog's entry; the files stay
+    return table
+
+
 def hashed_sample(df: DataFrame, group: str, rows: int) -> DataFrame:
     """About ``rows`` rows of each value of ``group`` (all, if it has fewer),
     chosen by the hash of ``doc_id`` while the table is read. ``group`` must
