@@ -1,7 +1,7 @@
 """Toxicity scores from a small convolutional text classifier.
 
-Hashed words have embeddings, except those that hardly any training text
-holds, which count as no word; filters over one, two and three neighbouring
+Words are hashed by their beginnings, so that the forms of an insult share an
+embedding; those that fewer than three training texts hold count as no word. Filters over one, two and three neighbouring
 words are followed by the maximum over the whole text and a logistic layer.
 The model is trained in numpy on a bounded sample of labelled texts. Its
 threshold is calibrated for each language; which language a text is in is
@@ -25,8 +25,11 @@ SIZE, FILTERS, WIDTHS = 12, 8, (1, 2, 3)
 GAP = max(WIDTHS) - 1
 #: A text at its language's threshold scores this.
 THRESHOLD = 0.3
-#: Labelled texts per label that are trained on, and the longest of them.
-SAMPLE_ROWS, SAMPLE_BYTES = 2500, 60_000
+#: Labelled texts per label that are trained on.
+SAMPLE_ROWS = 2500
+#: Training texts that must hold a word, and what a clean text that is flagged
+#: counts against a toxic one that is missed.
+LEAST_TEXTS, FALSE_ALARM = 3, 2
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -71,7 +74,7 @@ def train(texts: list[bytes], toxic: np.ndarray, languages: list[str], epochs: i
     """Fit the classifier by Adam on whole texts; a fifth of them is kept back
     to choose each language's threshold."""
     rng = np.random.default_rng(seed)
-    known = frequent_words(texts, max(3, len(texts) // 100))
+    known = frequent_words(texts, LEAST_TEXTS)
     words, starts = WordNumbers(known).read(texts, GAP)
     count = len(known) + 1
     names = sorted(set(languages)) or [""]
@@ -145,13 +148,14 @@ def train(texts: list[bytes], toxic: np.ndarray, languages: list[str], epochs: i
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The logit with the best balanced accuracy, in the middle of the widest
-    step that has it; 0 without both labels."""
+    """The logit with the best weighted sum of toxic texts found and clean ones
+    left alone, in the middle of the widest step that has it; 0 without both
+    labels."""
     if not len(toxic) or toxic.min() == toxic.max():
         return 0.0
     cuts = np.sort(logits)
     middles, width = (cuts[1:] + cuts[:-1]) / 2, np.diff(cuts)
-    right = [(logits[toxic == 1] > c).mean() + (logits[toxic == 0] <= c).mean() for c in middles]
+    right = [(logits[toxic == 1] > c).mean() + FALSE_ALARM * (logits[toxic == 0] <= c).mean() for c in middles]
     return float(middles[np.lexsort((-width, -np.round(right, 6)))[0]])
 
 
@@ -160,7 +164,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     text, lang``, ``labels`` ``doc_id, toxic``. The chosen labels, whose number
     ``rows`` bounds, are sent to where the texts are."""
     chosen = hashed_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "toxic", rows)
-    texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "lang")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", "lang")
     found = sorted(texts.join(F.broadcast(chosen), "doc_id").collect(), key=lambda r: r["doc_id"])
     return [r["text"].encode() for r in found], np.array([r["toxic"] for r in found], np.int64), [r["lang"] or "" for r in found]
 

@@ -10,17 +10,19 @@ import xxhash
 #: ASCII punctuation and control characters become spaces, A-Z become a-z.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 REMEMBERED = 300_000
+STEM = 6
 
 
 class WordNumbers(dict):
     """Number of each word: its place among the sorted hashes ``known``, from 1,
-    or 0 for a word that is not there. Without ``known``, the hash itself."""
+    or 0 for a word that is not there. Without ``known``, the hash itself. Only
+    a word's first :data:`STEM` bytes are hashed, so its forms count as one."""
 
     def __init__(self, known: np.ndarray | None = None) -> None:
         self.known = None if known is None else known.tolist()
 
     def __missing__(self, word: bytes) -> int:
-        number = xxhash.xxh32_intdigest(word) | 1
+        number = xxhash.xxh32_intdigest(word[:STEM]) | 1
         if self.known is not None:
             at = bisect_left(self.known, number)
             number = at + 1 if at < len(self.known) and self.known[at] == number else 0

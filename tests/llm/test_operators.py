@@ -213,6 +213,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[40] == got[41] and 0 <= got[40] < toxicity.THRESHOLD
 
 
+def test_toxicity_of_rare_forms_in_every_language(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    languages = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").collect()}
+    found = [r for r in queries.toxicity_scores(spark, tables).collect() if r["held_out"] and labels.get(r["doc_id"]) in (0, 1)]
+    for language in ("de", "en", "es", "fr"):
+        toxic = [r["predicted"] for r in found if labels[r["doc_id"]] == 1 and languages[r["doc_id"]] == language]
+        assert np.mean(toxic) > 0.7, language
+    assert np.mean([r["predicted"] for r in found if labels[r["doc_id"]] == 0]) < 0.04
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     known = {r["doc_id"]: r["lang"] for r in docs.collect()}
