@@ -197,6 +197,18 @@ def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
     assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if r["text"] != leaked)
 
 
+def test_stages_keep_columns_with_clashing_names(spark, tmp_path):
+    rng = random.Random(9)
+    spark.createDataFrame([(1, prose(rng, 60))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(i, prose(rng, 50) + (" blarghead" if i % 2 else " fine"), "en", f"a{i}", f"b{i}") for i in range(40)]  # a made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_key string, Toxicity string")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_contaminated):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and left.count() > 0
+        assert {tuple(r) for r in left.collect()} <= set(rows)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     words = prose(rng, 300).split()
