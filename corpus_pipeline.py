@@ -18,35 +18,47 @@ from batchworks.llm.simhash import near_duplicate_groups
 from batchworks.llm.textbytes import use_checkpoints, written
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score under the toxicity threshold, as they are."""
     model = queries.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    own = unused_name(docs, "own_toxicity")  # a column of that name must not be taken for the score
+    scored = toxicity.score_toxicity(docs.withColumnRenamed("toxicity", own), model)
+    columns = [F.col(own).alias(c) if c.lower() == "toxicity" else F.col(f"`{c}`") for c in docs.columns]
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(*columns)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number per row in ``row_key``, since ids may be
-    missing or repeated. Stored, because the numbers of a table that is read
-    twice may differ."""
-    return written(docs.withColumn("row_key", F.monotonically_increasing_id()))
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number per row, since ids may be missing or
+    repeated, and the name of its column. Stored, because the numbers of a table
+    that is read twice may differ."""
+    key = unused_name(docs, "row_key")
+    return written(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each near-duplicate group the row with the least id; rows without an
     id come last."""
-    keyed = with_row_keys(docs)
-    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
-    rows = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = rows.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    keyed, key = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    rows = groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = rows.groupBy("component_id").agg(first.alias(key)).select(key)
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = with_row_keys(docs)
-    leaks = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    keyed, key = with_row_keys(docs)
+    leaks = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
