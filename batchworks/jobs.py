@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchworks.operators.tags import explode_tags as explode
-from batchworks.plans import activity, app_events, clicks, feed, order_files, profiles, quality, retail, sales, text
+from batchworks.plans import activity, app_events, clicks, feed, order_files, page_paths, products, profiles, quality, retail, sales, text
+from batchworks.plans.erasure import ErasableClicks, closed_accounts
 from batchworks.plans.loads import ProfileMerge, load_click_log
 from batchworks.sources.tables import read_table, table_path
 from batchworks.sources.workspace import new_run_folder
@@ -437,3 +438,25 @@ def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sessions_by_profile_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.sessions_by_profile_state(*_tables(spark, tables_dir, "user_events", "profile_updates"))
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_paths.frequent_page_paths(*_tables(spark, tables_dir, "user_events"))
+
+
+def similar_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.similar_product_names(*_tables(spark, tables_dir, "product_catalog"))
+
+
+def product_views_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_views_to_sales(*_tables(spark, tables_dir, "user_events", "retail_orders", "product_catalog"))
+
+
+def erase_closed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the click log in a fresh folder under the checkpoint root, erases the
+    users whose account is closed, and returns the table as it is then."""
+    log, changes = _tables(spark, tables_dir, "user_events", "profile_updates")
+    stored = ErasableClicks(spark, new_run_folder(spark, "erase_closed_accounts"))
+    stored.store(log)
+    stored.erase(closed_accounts(changes))
+    return stored.read()
