@@ -11,6 +11,8 @@ from batchworks.llm.textbytes import written
 DIMENSIONS = ("length", "language", "origin")
 #: Rows of a shard that are numbered together.
 CHUNK = 4096
+#: Copies stay together unless they take more than this share of a shard.
+TOGETHER = 0.05
 
 
 def kd_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -21,22 +23,44 @@ def kd_shards(docs: DataFrame, shards: int) -> DataFrame:
     odd number, the matching share of the bytes) of the dimension in which it
     is widest, until each node is one shard. Medians are found exactly, 16
     bits of the sort key per pass, from sums that are aggregated before they
-    are shuffled. Equal texts tend to stay together, but a group larger than
-    a shard is cut. ``slot`` numbers a shard's rows from 0. A null text counts
-    as empty, and null metadata as a value of its own.
+    are shuffled.
+
+    Equal texts share a shard: a group of them has one place in every dimension,
+    whatever languages and sources its copies name. Only a group that takes more
+    than ``TOGETHER`` of a shard may be cut, so that shards stay near equal.
+    ``slot`` numbers a shard's rows from 0. A null text counts as empty, null
+    metadata as a value of its own, repeated rows stay, and an empty table gives
+    an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    size = F.octet_length(text).cast("long") + 16
-    spread = lambda name: F.pmod(F.xxhash64(F.col(name)), F.lit(1 << 16))
+    spread = lambda key: F.pmod(key, F.lit(1 << 16))
+    own = written(
+        docs.select(
+            "doc_id",
+            (F.octet_length(text).cast("long") + 16).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_key"),
+            spread(F.xxhash64("lang")).alias("language"),
+            spread(F.xxhash64("source")).alias("origin"),
+        )
+    )
+    most = (own.agg(F.sum("size")).first()[0] or 0) / shards * TOGETHER
+    copies = (
+        own.groupBy("text_key")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("language").alias("group_language"), F.min("origin").alias("group_origin"))
+        .where(F.col("n") > 1)
+    )
+    apart = F.coalesce(F.col("bytes") > most, F.lit(False))
+    low = F.when(apart, F.xxhash64("doc_id")).otherwise(F.shiftright("text_key", 16))
     rows = written(
-        docs.select("doc_id", "lang", "source", size.alias("size"), F.crc32(text).alias("text_crc32")).select(
+        own.join(copies, "text_key", "left").select(
             "doc_id",
             "size",
             "text_crc32",
             F.least(F.log2("size") * 2048, F.lit(65535)).cast("long").alias("length"),
-            spread("lang").alias("language"),
-            spread("source").alias("origin"),
-            (F.shiftleft(F.pmod(F.xxhash64("text_crc32"), F.lit(1 << 16)), 16) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16))).alias("tie"),
+            F.coalesce("group_language", "language").alias("language"),
+            F.coalesce("group_origin", "origin").alias("origin"),
+            (F.shiftleft(spread(F.col("text_key")), 16) + spread(low)).alias("tie"),
             F.lit(0).alias("node"),
             F.lit(shards).alias("span"),
         )

@@ -35,6 +35,8 @@ COVER = np.array([0, 1, 3, 17, 21, 58, 65, 73, 100, 105, 111, 124])
 PERIOD = 133
 #: Names sorted by one task at a time, and names sent off together.
 BUCKET_NAMES, SENT_NAMES = 1_000_000, 2_000_000
+#: Stands for a null id between the steps.
+NO_ID = -(1 << 63)
 #: Text that is stored together.
 BUCKET_BYTES = 1 << 26
 SCHEMA = "bucket int, docs binary, counts binary, places binary, names binary, known binary"
@@ -273,7 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD + 31}")
     short, long = length - PERIOD + 1, length + PERIOD - 1
     width = 1 << (short.bit_length() - 1)
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Places are later sent to where the texts are, and texts stay there.
     texts = bucketed(texts, "doc_id", total // BUCKET_BYTES + 8)
@@ -359,6 +361,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(removed, "doc_id", "left").mapInArrow(
+    left = texts.join(removed, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
