@@ -6,9 +6,13 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -255,3 +259,26 @@ def test_language_does_not_depend_on_the_next_text():
 
     alone = scores([b"th"])[0]
     assert scores([b"th", b"", b"e cat"])[0] == scores([b"th", b"le chat"])[0] == alone
+
+
+def test_pipeline_holds_texts_in_small_pieces(spark, tmp_path, monkeypatch):
+    """Neither Parquet's row groups nor the batches for Python grow with the texts of a task."""
+    made_up = F.concat_ws(" ", *[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(128)])
+    spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), made_up.alias("text")).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes], "text": ["".join(batch["text"].to_pylist())]})
+
+    measured = lambda session, docs, folder: docs.mapInArrow(sizes, "size long, text string")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("as they are", lambda session, docs, folder: docs), ("measured", measured)])
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before
+    assert out.agg(F.sum(F.length("text"))).first()[0] == 4000 * (128 * 65 - 1)
+    assert out.agg(F.max("size")).first()[0] < 8 << 20
+    first = out.inputFiles()[0].removeprefix("file:").rsplit("/", 2)[0] + "/0"
+    groups = [pq.ParquetFile(f).metadata for f in Path(first).glob("*.parquet")]
+    assert max(m.row_group(i).total_byte_size for m in groups for i in range(m.num_row_groups)) < 8 << 20
